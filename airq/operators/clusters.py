@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airq.session import ensure_checkpoint_dir
+
 DEFAULT_RADIUS = 0.05
 MAX_ROUNDS = 100
 
@@ -34,6 +36,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
     ``nodes`` has ``node`` (long); ``edges`` has ``a`` and ``b``. Returns
     ``node`` and ``component`` (the smallest node id of its component).
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
                .where(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()

@@ -72,8 +72,8 @@ def split_export(files: DataFrame) -> DataFrame:
     df = df.select(
         "*",
         *[_preamble_value(ln, k).alias("pre_" + k) for k in S.EXPORT_PREAMBLE_KEYS],
-        F.transform(F.split(F.coalesce(_line(ln, NAME_ROW), F.lit("")), ","), F.trim).alias("names"),
-        F.transform(F.split(F.coalesce(_line(ln, UNIT_ROW), F.lit("")), ","), F.trim).alias("units"),
+        F.transform(F.split(F.coalesce(_line(ln, NAME_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("names"),
+        F.transform(F.split(F.coalesce(_line(ln, UNIT_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("units"),
         F.filter(body, lambda l: F.trim(l) != F.lit("")).alias("readings"),
     )
     return df
