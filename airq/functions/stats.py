@@ -7,20 +7,32 @@ from pyspark.sql import functions as F
 
 from airq.functions.parsing import _col
 
-# Measures are summed exactly as decimals so that a mean does not depend on how
-# rows were split across partitions; the sum is turned into a double only for
-# the final division.
-EXACT_SUM_TYPE = "decimal(30,10)"
+# Measures are summed exactly, as 64-bit integers at a fixed resolution of
+# 1e-8, so that a mean does not depend on how rows were split across partitions
+# and the sum stays on Spark's fast long arithmetic. Values with more than
+# eight decimals are resolved to 1e-8 before summing.
+SUM_SCALE = 100_000_000
+
+
+def scaled(c: Column | str) -> Column:
+    """The value in units of 1e-8 as a long; NULL beyond about +-9.2e10."""
+    return F.rint(_col(c) * F.lit(float(SUM_SCALE))).try_cast("long")
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Partition-independent sum of a double column (NULLs skipped)."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE))
+    """Partition-independent sum of a double column (NULLs skipped), scaled."""
+    return F.sum(scaled(c))
+
+
+def exact_count(c: Column | str) -> Column:
+    """Values counted by :func:`exact_sum`."""
+    return F.count(scaled(c))
 
 
 def mean_of(total: Column | str, count: Column | str) -> Column:
-    """Mean from an exact sum and a non-null count; NULL when the count is 0."""
-    return F.try_divide(_col(total).cast("double"), _col(count).cast("double"))
+    """Mean from a scaled :func:`exact_sum` and a non-NULL count; NULL for 0."""
+    unscaled = _col(total).cast("double") / F.lit(float(SUM_SCALE))
+    return F.try_divide(unscaled, _col(count).cast("double"))
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq import schema as S
-from airq.functions.stats import (exact_sum, gaps_of_sorted, mean_of,
-                                  modal_value, round_half_even)
+from airq.functions.stats import (exact_count, exact_sum, gaps_of_sorted,
+                                  mean_of, modal_value, round_half_even,
+                                  scaled)
 from airq.functions.timefns import hour_start
 
 MIN_COMPLETE_MINUTES = 45
@@ -27,7 +28,7 @@ MIN_COMPLETE_MINUTES = 45
 
 def _sum_cols(measures: list[str]) -> list[Column]:
     return ([exact_sum(m).alias("s_" + m) for m in measures]
-            + [F.count(m).alias("c_" + m) for m in measures])
+            + [exact_count(m).alias("c_" + m) for m in measures])
 
 
 def rounded_means(measures: list[str], places: dict[str, int] | int = 2) -> list[Column]:
@@ -235,7 +236,7 @@ def legacy_hourly_means(readings: DataFrame,
     agg = kept.groupBy("serial", "hour").agg(
         *[F.sum("s_" + m).alias("s_" + m) for m in measures],
         *[F.sum("c_" + m).alias("c_" + m) for m in measures],
-        F.sum(F.col("cadence_min").cast("decimal(30,10)") * F.col("k")).alias("s_cadence_min"),
+        F.sum(scaled("cadence_min") * F.col("k")).alias("s_cadence_min"),
         F.sum("k").alias("c_cadence_min"),
         F.first("entry_count").alias("entry_count"),
     )

@@ -131,35 +131,35 @@ def daily_means_from_complete_hours(spark: SparkSession, root: str) -> DataFrame
 
 
 def diurnal_pm25_profile(spark: SparkSession, root: str) -> DataFrame:
-    from airq.functions.stats import exact_sum, mean_of, round_half_even
+    from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     g = h.groupBy("serial", F.hour("hour").cast("int").alias("hour_of_day")).agg(
         F.count(F.lit(1)).cast("long").alias("n_days"),
-        exact_sum("pm2_5").alias("s"), F.count("pm2_5").alias("c"))
+        exact_sum("pm2_5").alias("s"), exact_count("pm2_5").alias("c"))
     return g.select("serial", "hour_of_day", "n_days",
                     round_half_even(mean_of("s", "c"), 2).alias("pm2_5"))
 
 
 def indoor_outdoor_daily(spark: SparkSession, root: str) -> DataFrame:
-    from airq.functions.stats import exact_sum, mean_of, round_half_even
+    from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     g = h.groupBy(F.to_date("hour").alias("day"), "is_indoor").agg(
         F.count_distinct("serial").cast("long").alias("n_devices"),
         F.count(F.lit(1)).cast("long").alias("n_hours"),
-        exact_sum("pm2_5").alias("s"), F.count("pm2_5").alias("c"))
+        exact_sum("pm2_5").alias("s"), exact_count("pm2_5").alias("c"))
     return g.select("day", "is_indoor", "n_devices", "n_hours",
                     round_half_even(mean_of("s", "c"), 2).alias("pm2_5"))
 
 
 def country_hourly_means(spark: SparkSession, root: str) -> DataFrame:
-    from airq.functions.stats import exact_sum, mean_of, round_half_even
+    from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     reg = read_table(spark, root, "registry").select(
         F.col("cloud_device_id").alias("device_id"), "country")
     g = h.join(reg, "device_id").groupBy("country", "hour").agg(
         F.count_distinct("serial").cast("long").alias("n_devices"),
-        exact_sum("pm2_5").alias("s25"), F.count("pm2_5").alias("c25"),
-        exact_sum("pm10").alias("s10"), F.count("pm10").alias("c10"),
+        exact_sum("pm2_5").alias("s25"), exact_count("pm2_5").alias("c25"),
+        exact_sum("pm10").alias("s10"), exact_count("pm10").alias("c10"),
         F.max("pm2_5").alias("max_pm2_5"))
     return g.select("country", "hour", "n_devices",
                     round_half_even(mean_of("s25", "c25"), 2).alias("pm2_5"),
