@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airq.functions.timefns import date_parts, format_export_timestamp
 from airq.operators import calibration as C, hourly, quality, registry as R
-from airq.plans.common import legacy_readings
+from airq.plans.common import legacy_readings, level0_timed
+from airq.session import scratch_path
 from airq.sources import exports as X
 from airq.sources.tables import read_table
 
@@ -92,3 +93,18 @@ def resolve_export_country(spark: SparkSession, root: str) -> DataFrame:
     meta = X.export_metadata(export_files(spark, root))
     return R.resolve_export_country(meta, read_table(spark, root, "serial_country"),
                                     read_table(spark, root, "gazetteer"))
+
+
+def write_legacy_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Write one self-describing export per sensor from live Level 0 readings.
+
+    The exports land in a fresh folder below the shared folder; the result is
+    read back from the written files with the legacy parser, so it shows what
+    the files hold: each file's name, serial and reading count.
+    """
+    path = scratch_path(spark, "exports")
+    names = read_table(spark, root, "registry").select(
+        F.col("cloud_device_id").alias("device_id"), "friendly_name")
+    X.write_exports(level0_timed(spark, root), names, path)
+    meta = X.export_metadata(X.read_export_files(spark, path))
+    return meta.select("file_name", "serial", "n_readings")

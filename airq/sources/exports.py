@@ -36,10 +36,10 @@ STATUS_HEADER = "Device Status"
 def read_export_files(spark: SparkSession, path: str,
                       pattern: str | None = "*.csv") -> DataFrame:
     """Landed export files under ``path`` as ``(file_name, content)`` rows."""
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(path)
+    df = reader.text(path, wholetext=True)
     return df.select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
         F.col("value").alias("content"))
@@ -203,3 +203,62 @@ def parse_export_file_name(file_name: Column | str) -> dict[str, Column]:
         "start_day": F.try_to_date(F.regexp_extract(fn, m, 2), "yyyy-MM-dd"),
         "end_day": F.try_to_date(F.regexp_extract(fn, m, 3), "yyyy-MM-dd"),
     }
+
+
+# ---------------------------------------------------------------- writing exports
+
+def _text(c: Column) -> Column:
+    return F.coalesce(c.cast("string"), F.lit(""))
+
+
+def export_lines(readings: DataFrame, names: DataFrame) -> DataFrame:
+    """Lines of one self-describing export per serial, with their order keys.
+
+    ``readings`` are timed Level 0 readings; ``names`` maps ``device_id`` to
+    ``friendly_name`` (the registry). Each file holds the seven preamble lines
+    (device id, model and serial, registry name or empty, indoor flag and
+    position of the first reading), a blank line, the name and unit rows, and
+    one line per reading in (ts, source_file, source_pos) order. Returns
+    ``file_name``, ``serial``, ``k_section``, ``k_line``, ``k_ts``,
+    ``k_file``, ``k_pos`` and ``text``.
+    """
+    from airq.functions.parsing import bool_text
+    from airq.functions.timefns import format_export_timestamp
+    from airq.operators.hourly import first_reading
+
+    meta_cols = ["device_id", "model", "is_indoor", "latitude", "longitude"]
+    first = first_reading(readings, meta_cols)
+    span = readings.groupBy("serial").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    files = (first.join(span, "serial")
+             .join(names.select("device_id", "friendly_name"), "device_id", "left")
+             .withColumn("file_name", F.concat(
+                 F.col("serial").cast("string"), F.lit("_"),
+                 F.date_format("first_ts", "yyyy-MM-dd"), F.lit("_"),
+                 F.date_format("last_ts", "yyyy-MM-dd"), F.lit(".csv"))))
+    head_values = [F.col("device_id"), F.col("model"), F.col("serial").cast("string"),
+                   F.col("friendly_name"), bool_text("is_indoor"), F.col("latitude"),
+                   F.col("longitude")]
+    head = [F.concat(F.lit(k + ","), _text(v)) for k, v in zip(S.EXPORT_PREAMBLE_KEYS, head_values)]
+    head += [F.lit(""), F.lit(",".join(S.EXPORT_HEADER_NAMES)), F.lit(",".join(S.EXPORT_UNITS))]
+    preamble = files.select(
+        "file_name", "serial",
+        F.posexplode(F.array(*head)).alias("k_line", "text")).select(
+        "file_name", "serial", F.lit(0).alias("k_section"), "k_line",
+        F.lit(None).cast("timestamp").alias("k_ts"), F.lit(None).cast("string").alias("k_file"),
+        F.lit(None).cast("long").alias("k_pos"), "text")
+    cells = [format_export_timestamp("ts")] + [_text(F.col(c)) for c in S.EXPORT_BODY_COLUMNS.values()]
+    body = readings.join(files.select("serial", "file_name"), "serial").select(
+        "file_name", "serial", F.lit(1).alias("k_section"), F.lit(0).alias("k_line"),
+        F.col("ts").alias("k_ts"), F.col("source_file").alias("k_file"),
+        F.col("source_pos").alias("k_pos"),
+        F.concat_ws(",", *cells, F.lit("")).alias("text"))
+    return preamble.unionByName(body)
+
+
+EXPORT_LINE_ORDER = ("k_section", "k_line", "k_ts", "k_file", "k_pos")
+
+
+def write_exports(readings: DataFrame, names: DataFrame, path: str) -> list[str]:
+    """Write one legacy export file per serial under ``path``."""
+    from airq.sources.text_files import write_text_files
+    return write_text_files(export_lines(readings, names), path, "file_name", EXPORT_LINE_ORDER)
