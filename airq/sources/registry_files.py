@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 
 from airq import schema as S
 
+# RFC 4180 quoting, and no trimming: names keep their leading and trailing spaces.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_registry_csv(df: DataFrame, path: str, columns: list[str] | None = None,
