@@ -41,7 +41,8 @@ def _mean(c: str, places: int) -> str:
 FILES_CTE = f"""
 files AS (
   SELECT file_name, content,
-         list_transform(string_split(content, chr(10)), lambda l: regexp_replace(l, '\\r$', '')) AS lines
+         string_split(regexp_replace(regexp_replace(content, '\\r$', ''), '\\r\\n', chr(10), 'g'), chr(10))
+           AS lines
   FROM export_files
 ),
 parsed AS (
@@ -52,7 +53,7 @@ parsed AS (
          {_pre('longitude')} AS pre_lon,
          list_transform(string_split(coalesce(lines[9], ''), ','), lambda x: trim(x)) AS names,
          list_transform(string_split(coalesce(lines[10], ''), ','), lambda x: trim(x)) AS units,
-         list_filter(lines[11:], lambda l: trim(l) <> '') AS readings
+         list_filter(lines[11:], lambda l: l <> '') AS readings
   FROM files
 )"""
 

@@ -64,8 +64,9 @@ def split_export(files: DataFrame) -> DataFrame:
     Adds ``lines``, ``names``, ``units``, ``readings`` (non-empty body lines)
     and one ``pre_<key>`` column per preamble key.
     """
-    lines = F.split(F.col("content"), r"\r?\n")
-    lines = F.transform(lines, lambda l: F.regexp_replace(l, "\r$", ""))
+    # Splitting on an optional CR before each LF drops every line-end CR; a
+    # final CR without LF is removed from the text first.
+    lines = F.split(F.regexp_replace(F.col("content"), "\r$", ""), r"\r?\n")
     df = files.withColumn("lines", lines)
     ln = F.col("lines")
     body = F.slice(ln, FIRST_READING_ROW, F.greatest(F.size(ln) - (FIRST_READING_ROW - 1), F.lit(0)))
@@ -74,7 +75,7 @@ def split_export(files: DataFrame) -> DataFrame:
         *[_preamble_value(ln, k).alias("pre_" + k) for k in S.EXPORT_PREAMBLE_KEYS],
         F.transform(F.split(F.coalesce(_line(ln, NAME_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("names"),
         F.transform(F.split(F.coalesce(_line(ln, UNIT_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("units"),
-        F.filter(body, lambda l: F.trim(l) != F.lit("")).alias("readings"),
+        F.array_remove(body, F.lit("")).alias("readings"),
     )
     return df
 
