@@ -31,21 +31,28 @@ def _cells(df: DataFrame, width: float) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Min-label propagation over an undirected graph.
+    """Min-label propagation with pointer jumping over an undirected graph.
 
     ``nodes`` has ``node`` (long); ``edges`` has ``a`` and ``b``. Returns
-    ``node`` and ``component`` (the smallest node id of its component).
+    ``node`` and ``component`` (the smallest node id of its component). Each
+    round takes the smallest label among a node's neighbours, then jumps to
+    the label of that label, which shortens label chains geometrically; every
+    round is checkpointed so the plan stays short.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
                .where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         proposed = (sym.join(labels.withColumnRenamed("node", "b"), "b")
                     .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"))
+        step = (labels.join(proposed, "node", "left")
+                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
+        jumped = (step.join(parent, "label", "left")
+                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
+        updated = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                   .select("node", "label", (F.col("label") < F.col("old")).alias("changed"))
                    ).checkpoint()
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:

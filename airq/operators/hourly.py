@@ -142,23 +142,47 @@ def hour_bounds(readings: DataFrame) -> DataFrame:
     return g.withColumn("prev_last_ts", F.lag("last_ts").over(w))
 
 
+# Largest number of identical copies one output task regenerates.
+COPIES_PER_TASK = 1 << 20
+
+
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Seconds since the same sensor's previous reading, for every reading.
 
     Readings are ordered by (ts, source_file, source_pos); the first reading
-    of a sensor has a NULL gap and repeats give 0. The ordering window is
-    partitioned by (serial, hour) so a busy sensor spreads over many tasks; the
-    first reading of each hour takes its predecessor from :func:`hour_bounds`.
+    of a sensor has a NULL gap and repeats give 0. Copies that tie on all
+    three keys are identical, so they are first collapsed into one keyed row
+    with a count (a partial aggregate). The ordering window then runs over
+    keyed rows partitioned by (serial, hour), so a busy sensor spreads over
+    many tasks, and the first key of each hour takes its predecessor from
+    :func:`hour_bounds`. Finally every key is expanded back into its copies:
+    the first gets the gap, the others 0, and large copy groups are expanded
+    in chunks spread over tasks.
     """
-    df = readings.withColumn("hour", hour_start("ts"))
+    keys = (readings.withColumn("hour", hour_start("ts"))
+            .groupBy("serial", "hour", "ts", "source_file", "source_pos")
+            .agg(F.count(F.lit(1)).alias("copies")))
     w = Window.partitionBy("serial", "hour").orderBy("ts", "source_file", "source_pos")
-    df = df.withColumn("prev_ts", F.lag("ts").over(w))
+    keys = keys.withColumn("prev_ts", F.lag("ts").over(w))
     bounds = hour_bounds(readings).select("serial", "hour", "prev_last_ts")
-    df = df.join(bounds, ["serial", "hour"], "left")
+    keys = keys.join(bounds, ["serial", "hour"], "left")
     prev = F.coalesce(F.col("prev_ts"), F.col("prev_last_ts"))
-    return df.select(
-        "serial", "ts", "source_file", "source_pos",
-        (F.unix_seconds("ts") - F.unix_seconds(prev)).alias("gap_s"))
+    keys = keys.withColumn("first_gap", F.unix_seconds("ts") - F.unix_seconds(prev))
+    cols = ["serial", "ts", "source_file", "source_pos", "copies", "first_gap"]
+    big = F.col("copies") > F.lit(COPIES_PER_TASK)
+    small = keys.where(~big).select(*cols, F.lit(0).alias("chunk"))
+    n_chunks = F.ceil(F.col("copies") / F.lit(COPIES_PER_TASK)).cast("int")
+    spread = (keys.where(big)
+              .select(*cols, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
+              .repartition("serial", "ts", "source_file", "source_pos", "chunk"))
+    chunks = small.unionByName(spread)
+    start = F.col("chunk") * F.lit(COPIES_PER_TASK)
+    size = F.least(F.col("copies") - start, F.lit(COPIES_PER_TASK))
+    rows = chunks.select(
+        "serial", "ts", "source_file", "source_pos", "first_gap", "chunk",
+        F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))).alias("i"))
+    gap = F.when((F.col("chunk") == 0) & (F.col("i") == 0), F.col("first_gap")).otherwise(F.lit(0).cast("long"))
+    return rows.select("serial", "ts", "source_file", "source_pos", gap.alias("gap_s"))
 
 
 def serial_gap_histogram(readings: DataFrame) -> DataFrame:

@@ -121,9 +121,13 @@ def level1_readings_live(spark: SparkSession, root: str) -> DataFrame:
 
 def time_ordered_readings(spark: SparkSession, root: str) -> DataFrame:
     """Level 0 readings ranked by (ts with NULLs last, source_file, source_pos)."""
-    l0 = level0(spark, root).select("ts", "source_file", "source_pos", "serial", "pm2_5")
-    return reports.global_rank(
-        l0, [F.col("ts").asc_nulls_last(), F.col("source_file"), F.col("source_pos")])
+    # Copies tie on all three keys; a last key unique per input row lets the
+    # range partitioner split a large group of copies over several tasks.
+    l0 = level0(spark, root).select("ts", "source_file", "source_pos", "serial", "pm2_5",
+                                    F.monotonically_increasing_id().alias("_copy"))
+    ranked = reports.global_rank(
+        l0, [F.col("ts").asc_nulls_last(), F.col("source_file"), F.col("source_pos"), F.col("_copy")])
+    return ranked.drop("_copy")
 
 
 def daily_means_from_complete_hours(spark: SparkSession, root: str) -> DataFrame:
