@@ -333,3 +333,10 @@ ORACLES = {
     "nearest_place_for_readings": NEAREST_PLACE_FOR_READINGS,
     "per_device_extracts": PER_DEVICE_EXTRACTS,
 }
+
+# The listing of written legacy exports: one file per serial over its timed readings.
+WRITE_LEGACY_EXPORTS = _with(LEVEL0_CTE) + """
+SELECT CAST(serial AS VARCHAR) || '_' || strftime(min(ts), '%Y-%m-%d') || '_'
+         || strftime(max(ts), '%Y-%m-%d') || '.csv' AS file_name,
+       serial, count(*) AS n_readings
+FROM timed GROUP BY serial"""
