@@ -135,8 +135,8 @@ def hour_bounds(readings: DataFrame) -> DataFrame:
     The window runs over one row per sensor-hour, so its size per sensor is the
     number of hours it reported, however many readings those hours hold.
     """
-    g = (readings.withColumn("hour", hour_start("ts"))
-         .groupBy("serial", "hour")
+    df = readings if "hour" in readings.columns else readings.withColumn("hour", hour_start("ts"))
+    g = (df.groupBy("serial", "hour")
          .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     w = Window.partitionBy("serial").orderBy("hour")
     return g.withColumn("prev_last_ts", F.lag("last_ts").over(w))
@@ -163,8 +163,8 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
             .groupBy("serial", "hour", "ts", "source_file", "source_pos")
             .agg(F.count(F.lit(1)).alias("copies")))
     w = Window.partitionBy("serial", "hour").orderBy("ts", "source_file", "source_pos")
+    bounds = hour_bounds(keys).select("serial", "hour", "prev_last_ts")
     keys = keys.withColumn("prev_ts", F.lag("ts").over(w))
-    bounds = hour_bounds(readings).select("serial", "hour", "prev_last_ts")
     keys = keys.join(bounds, ["serial", "hour"], "left")
     prev = F.coalesce(F.col("prev_ts"), F.col("prev_last_ts"))
     keys = keys.withColumn("first_gap", F.unix_seconds("ts") - F.unix_seconds(prev))
@@ -185,23 +185,48 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     return rows.select("serial", "ts", "source_file", "source_pos", gap.alias("gap_s"))
 
 
+def _series_items(readings: DataFrame) -> DataFrame:
+    """Per sensor-hour, one exploded row per gap item, count marker and hour edge.
+
+    ``kind`` is ``gap`` (an in-hour gap ``gap_s`` seen ``k`` times, repeats
+    included as gap 0), ``count`` (``k`` readings) or ``edge`` (the hour's
+    first and last second in ``t``, for the gaps between hours). Everything
+    downstream forks from this one aggregate and explode, so the per-hour
+    aggregation and its shuffle run once.
+    """
+    g = (readings.withColumn("hour", hour_start("ts"))
+         .groupBy("serial", "hour")
+         .agg(F.count(F.lit(1)).alias("n"),
+              F.array_sort(F.collect_set(F.unix_seconds("ts"))).alias("secs")))
+    item = "struct<kind:string,gap_s:bigint,k:bigint,t:bigint,first:boolean>"
+
+    def mk(kind, gap, k, t, first):
+        return F.struct(F.lit(kind).alias("kind"), gap.cast("bigint").alias("gap_s"),
+                        k.cast("bigint").alias("k"), t.cast("bigint").alias("t"),
+                        F.lit(first).alias("first"))
+    none = F.lit(None)
+    zeros = F.col("n") - F.size("secs")
+    items = F.concat(
+        F.transform(gaps_of_sorted("secs"), lambda x: mk("gap", x, F.lit(1), none, False)),
+        F.when(zeros > 0, F.array(mk("gap", F.lit(0), zeros, none, False)))
+         .otherwise(F.array().cast(f"array<{item}>")),
+        F.array(mk("count", none, F.col("n"), none, False),
+                mk("edge", none, F.lit(0), F.col("secs")[0], True),
+                mk("edge", none, F.lit(0), F.element_at("secs", -1), False)))
+    return g.select("serial", "hour", F.explode(items).alias("i")).select("serial", "hour", "i.*")
+
+
 def serial_gap_histogram(readings: DataFrame) -> DataFrame:
     """Per (serial, gap seconds): how often that gap occurs in the sensor's series."""
-    groups = hourly_groups(readings).select("serial", "hour", "n", "secs")
-    within = groups.select("serial", F.explode(gaps_of_sorted("secs")).alias("gap_s"),
-                           F.lit(1).cast("long").alias("k"))
-    zeros = groups.select("serial", F.lit(0).cast("long").alias("gap_s"),
-                          (F.col("n") - F.size("secs")).cast("long").alias("k")
-                          ).where(F.col("k") > 0)
-    w = Window.partitionBy("serial").orderBy("hour")
-    edges = groups.select("serial", "hour",
-                          F.col("secs")[0].alias("first_s"),
-                          F.element_at("secs", -1).alias("last_s"))
-    cross = (edges.withColumn("prev_last_s", F.lag("last_s").over(w))
-             .where(F.col("prev_last_s").isNotNull())
-             .select("serial", (F.col("first_s") - F.col("prev_last_s")).alias("gap_s"),
+    items = _series_items(readings)
+    within = items.where(F.col("kind") == "gap").select("serial", "gap_s", "k")
+    edges = items.where(F.col("kind") == "edge").select("serial", "hour", "t", "first")
+    w = Window.partitionBy("serial").orderBy("hour", F.col("first").desc())
+    cross = (edges.withColumn("prev_t", F.lag("t").over(w))
+             .where(F.col("first") & F.col("prev_t").isNotNull())
+             .select("serial", (F.col("t") - F.col("prev_t")).alias("gap_s"),
                      F.lit(1).cast("long").alias("k")))
-    return (within.unionByName(zeros).unionByName(cross)
+    return (within.unionByName(cross)
             .groupBy("serial", "gap_s").agg(F.sum("k").alias("k")))
 
 
@@ -209,14 +234,15 @@ def device_cadence(readings: DataFrame) -> DataFrame:
     """Per serial: modal gap in minutes (ties to the smaller), counts, share."""
     hist = serial_gap_histogram(readings)
     best = (hist.groupBy("serial")
-            .agg(F.max_by(F.struct("gap_s", "k"), F.struct("k", -F.col("gap_s"))).alias("b"),
+            .agg(F.max(F.struct("k", (-F.col("gap_s")).alias("neg_gap"))).alias("b"),
                  F.sum("k").alias("n_gaps")))
-    counts = readings.groupBy("serial").agg(F.count(F.lit(1)).alias("n_readings"))
+    counts = (_series_items(readings).where(F.col("kind") == "count")
+              .groupBy("serial").agg(F.sum("k").alias("n_readings")))
     out = counts.join(best, "serial", "left")
     n_gaps = F.coalesce(F.col("n_gaps"), F.lit(0)).cast("long")
     return out.select(
         "serial",
-        (F.col("b.gap_s") / F.lit(60.0)).alias("cadence_min"),
+        (-F.col("b.neg_gap") / F.lit(60.0)).alias("cadence_min"),
         F.col("n_readings").cast("long"),
         n_gaps.alias("n_gaps"),
         F.try_divide(F.col("b.k").cast("double"), n_gaps.cast("double")).alias("share"),
