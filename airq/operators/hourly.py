@@ -38,20 +38,33 @@ def rounded_means(measures: list[str], places: dict[str, int] | int = 2) -> list
     return [round_half_even(mean_of("s_" + m, "c_" + m), p(m)).alias(m) for m in measures]
 
 
+def first_of(columns: list[str], order: tuple[str, ...] = ("ts", "source_file", "source_pos")) -> Column:
+    """Aggregate: the listed fields of the group's first row by ``order``.
+
+    The result is a struct ``(k, m)`` of the ordering key and the fields; the
+    minimum of such structs over groups is the first row over their union, so
+    per-hour firsts reduce to per-sensor firsts without another scan.
+    """
+    return F.min(F.struct(F.struct(*order).alias("k"), F.struct(*columns).alias("m")))
+
+
 def hourly_groups(readings: DataFrame, measures: list[str] | None = None,
-                  hour_col: str = "hour") -> DataFrame:
+                  hour_col: str = "hour", first_cols: list[str] | None = None) -> DataFrame:
     """One row per (serial, hour) with count, gap statistics and measure sums.
 
     ``readings`` holds non-NULL ``serial`` and ``ts``. Adds ``n``,
     ``secs`` (sorted distinct epoch seconds), ``modal_gap_min``,
-    ``covered_min`` and ``complete``, plus ``s_<m>``/``c_<m>`` per measure.
+    ``covered_min`` and ``complete``, plus ``s_<m>``/``c_<m>`` per measure,
+    and ``first`` (see :func:`first_of`) when ``first_cols`` are given.
     """
     measures = measures or []
     df = readings if hour_col in readings.columns else readings.withColumn(hour_col, hour_start("ts"))
+    extra = [first_of(first_cols).alias("first")] if first_cols else []
     g = df.groupBy("serial", hour_col).agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_set(F.unix_seconds("ts"))).alias("secs"),
         *_sum_cols(measures),
+        *extra,
     )
     zeros = F.col("n") - F.size("secs")
     modal = modal_value(F.array_sort(gaps_of_sorted("secs")), zeros) / F.lit(60.0)
@@ -101,12 +114,18 @@ def hourly_means(readings: DataFrame, measures: list[str] = S.LIVE_HOURLY_MEASUR
     that reading's hour was dropped). Hourly rows are aggregated before the
     metadata join, which is keyed by serial and sized by the number of sensors.
     """
-    groups = hourly_groups(readings, measures).where("complete")
-    means = groups.select("serial", "hour", *rounded_means(measures, places))
+    groups = hourly_groups(readings, measures, first_cols=metadata or None)
     if not metadata:
-        return means
-    meta = first_reading(readings, metadata)
-    return means.join(meta, "serial", "left")
+        return groups.where("complete").select("serial", "hour", *rounded_means(measures, places))
+    # The sensor's first reading is the smallest per-hour first over all its
+    # hours, kept or not; a window over one row per sensor-hour spreads it.
+    per_serial = Window.partitionBy("serial")
+    g = (groups.select("serial", "hour", "complete", "first",
+                       *[c for m in measures for c in ("s_" + m, "c_" + m)])
+         .withColumn("f", F.min("first").over(per_serial)))
+    return g.where("complete").select(
+        "serial", "hour", *rounded_means(measures, places),
+        *[F.col("f.m." + c).alias(c) for c in metadata])
 
 
 def hourly_means_by_site(readings: DataFrame,
@@ -278,9 +297,13 @@ def legacy_hourly_means(readings: DataFrame,
     """
     df = readings.where(F.col("ts").isNotNull()).withColumn("hour", hour_start("ts"))
     by_cad = df.groupBy("serial", "hour", "cadence_min").agg(
-        F.count(F.lit(1)).alias("k"), *_sum_cols(measures))
-    w = Window.partitionBy("serial", "hour")
-    by_cad = by_cad.withColumn("entry_count", F.sum("k").over(w))
+        F.count(F.lit(1)).alias("k"), *_sum_cols(measures),
+        first_of(metadata, ("ts", "file_name", "source_pos")).alias("first"))
+    # Both windows run over one row per (serial, hour, cadence); the per-serial
+    # one carries the sensor's first reading to every hour, the per-hour one
+    # the hour's row count. One exchange on serial serves both.
+    by_cad = (by_cad.withColumn("f", F.min("first").over(Window.partitionBy("serial")))
+              .withColumn("entry_count", F.sum("k").over(Window.partitionBy("serial", "hour"))))
     kept = by_cad.where(F.col("entry_count").cast("double") * F.col("cadence_min")
                         >= F.lit(float(MIN_COMPLETE_MINUTES)))
     agg = kept.groupBy("serial", "hour").agg(
@@ -289,17 +312,17 @@ def legacy_hourly_means(readings: DataFrame,
         F.sum(scaled("cadence_min") * F.col("k")).alias("s_cadence_min"),
         F.sum("k").alias("c_cadence_min"),
         F.first("entry_count").alias("entry_count"),
+        F.first("f").alias("f"),
     )
     one_place = set(S.COUNT + S.MET + ["cadence_min"])
     places = {m: (1 if m in one_place else 2) for m in measures + ["cadence_min"]}
-    means = agg.select(
+    return agg.select(
         "serial", "hour", *rounded_means(measures + ["cadence_min"], places),
         F.col("entry_count").cast("double").alias("entry_count"),
         F.lit(None).cast("double").alias("pm2_5_cf"),
         F.lit(None).cast("double").alias("pm10_cf"),
+        *[F.col("f.m." + c).alias(c) for c in metadata],
     )
-    meta = first_reading(df, metadata, order=("ts", "file_name", "source_pos"))
-    return means.join(meta, "serial", "left")
 
 
 # ---------------------------------------------------------------- incremental upsert
