@@ -114,18 +114,14 @@ def hourly_means(readings: DataFrame, measures: list[str] = S.LIVE_HOURLY_MEASUR
     that reading's hour was dropped). Hourly rows are aggregated before the
     metadata join, which is keyed by serial and sized by the number of sensors.
     """
-    groups = hourly_groups(readings, measures, first_cols=metadata or None)
+    groups = hourly_groups(readings, measures).where("complete")
+    means = groups.select("serial", "hour", *rounded_means(measures, places))
     if not metadata:
-        return groups.where("complete").select("serial", "hour", *rounded_means(measures, places))
-    # The sensor's first reading is the smallest per-hour first over all its
-    # hours, kept or not; a window over one row per sensor-hour spreads it.
-    per_serial = Window.partitionBy("serial")
-    g = (groups.select("serial", "hour", "complete", "first",
-                       *[c for m in measures for c in ("s_" + m, "c_" + m)])
-         .withColumn("f", F.min("first").over(per_serial)))
-    return g.where("complete").select(
-        "serial", "hour", *rounded_means(measures, places),
-        *[F.col("f.m." + c).alias(c) for c in metadata])
+        return means
+    # A second, column-pruned pass for the metadata is cheaper than comparing
+    # (ts, file, position) keys per row inside the hourly aggregate.
+    meta = first_reading(readings, metadata)
+    return means.join(meta, "serial", "left")
 
 
 def hourly_means_by_site(readings: DataFrame,
