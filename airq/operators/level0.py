@@ -97,3 +97,28 @@ def select_channels(raw: DataFrame, channels: list[str]) -> DataFrame:
             cols.append(F.col(n) if n in present
                         else F.lit(None).cast(types.get(n, "double")).alias(n))
     return raw.select("source_file", "source_pos", "cloud_device_id", "timestamp", *cols)
+
+
+def flatten(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Nested struct fields become path-named columns in one projection.
+
+    ``metadata.friendlyName`` becomes ``metadata<sep>friendlyName``; arrays and
+    maps are kept as values.
+    """
+    from pyspark.sql import types as T
+
+    def walk(dtype, path):
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                yield from walk(f.dataType, path + [f.name])
+        else:
+            yield path
+
+    cols = []
+    for f in df.schema.fields:
+        for path in walk(f.dataType, [f.name]):
+            ref = F.col(path[0])
+            for part in path[1:]:
+                ref = ref.getField(part)
+            cols.append(ref.alias(sep.join(path)))
+    return df.select(*cols)

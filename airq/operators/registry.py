@@ -149,3 +149,25 @@ def resolve_export_country(export_meta: DataFrame, serial_country: DataFrame,
         F.coalesce("lookup_country", "geo_country").alias("country"),
         F.when(F.col("lookup_country").isNotNull(), F.lit("lookup"))
         .otherwise(F.lit("geocoded")).alias("source"))
+
+
+def new_lookup_pairs(resolved: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Geocoded (serial_number, country) pairs the serial lookup does not hold yet."""
+    geo = (resolved.where((F.col("source") == "geocoded") & F.col("country").isNotNull())
+           .select("serial_number", "country").distinct())
+    return geo.join(lookup.select("serial_number").distinct(), "serial_number", "left_anti")
+
+
+def extend_serial_lookup(resolved: DataFrame, lookup_path: str) -> int:
+    """Append newly geocoded pairs to the serial lookup table at ``lookup_path``.
+
+    Pairs already present (by serial) are not appended again, so a rerun adds
+    nothing. Returns the number of pairs appended.
+    """
+    spark = resolved.sparkSession
+    lookup = spark.read.parquet(lookup_path)
+    new = new_lookup_pairs(resolved, lookup)
+    rows = new.count()
+    if rows:
+        new.select(*lookup.columns).write.mode("append").parquet(lookup_path)
+    return rows

@@ -89,11 +89,17 @@ SLICE_START = dt.datetime(2024, 4, 1)
 SLICE_AGE_DAYS = 7
 
 
-def slice_by_devices(l0: DataFrame, devices: DataFrame, start: dt.datetime,
+def slice_by_devices(l0: DataFrame, devices: DataFrame, start: dt.datetime | None = None,
                      end: dt.datetime | None = None, age_days: float | None = None) -> DataFrame:
-    """Readings of a device set inside ``[start, end)``; ``end`` may come from an age."""
+    """Readings of a device set inside the UTC range ``[start, end)``.
+
+    With ``age_days`` the range runs forward from ``start``, or back from
+    ``end`` when only ``end`` is given.
+    """
     if end is None:
         end = start + dt.timedelta(days=age_days or 0)
+    elif start is None:
+        start = end - dt.timedelta(days=age_days or 0)
     rng = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
     return l0.where(F.col("ts").isNotNull() & rng).join(devices, "device_id", "left_semi")
 

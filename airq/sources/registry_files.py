@@ -48,25 +48,36 @@ def csv_headers(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataF
     return lines.groupBy("file").agg(F.min_by("value", "pos").alias("header"))
 
 
-def read_registry_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Every registry CSV file under ``path``, bound by header name.
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
+                       pattern: str = "*.csv") -> DataFrame:
+    """Every headered CSV file under ``path`` in the columns of ``schema``.
 
-    Columns a layout lacks come back as NULL (``is_indoor`` for the 8-column
-    layout). Only the distinct header lines (one per layout) reach the driver.
+    Files are grouped by header line and each group is read in its own column
+    order; a column a layout lacks comes back as NULL, and columns outside the
+    schema are dropped. Only the distinct header lines and file paths reach
+    the driver.
     """
-    types = {f.name: f.dataType for f in S.REGISTRY_SCHEMA.fields}
+    types = {f.name: f.dataType for f in schema.fields}
     layouts = csv_headers(spark, path, pattern).groupBy("header").agg(
         F.collect_list("file").alias("files")).collect()
     parts = []
     for row in layouts:
         names = [n.strip().strip('"') for n in row["header"].split(",")]
-        schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
-        reader = spark.read.schema(schema)
+        file_schema = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names])
+        reader = spark.read.schema(file_schema)
         for k, v in CSV_OPTIONS.items():
             reader = reader.option(k, v)
         df = reader.csv(row["files"])
         parts.append(df.select(*[(F.col(c) if c in names else F.lit(None).cast(types[c])).alias(c)
-                                 for c in S.REGISTRY_COLUMNS]))
+                                 for c in types]))
     if not parts:
-        return spark.createDataFrame([], S.REGISTRY_SCHEMA)
+        return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def read_registry_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Every registry CSV file under ``path``, bound by header name.
+
+    Rows from the older 8-column layout come back with a NULL ``is_indoor``.
+    """
+    return read_csv_by_header(spark, path, S.REGISTRY_SCHEMA, pattern)

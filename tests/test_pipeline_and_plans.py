@@ -66,3 +66,14 @@ def test_hourly_windows_are_partitioned(spark):
     plan = _plan(df)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("serial" in line for line in windows)
+
+
+def test_run_over_a_date_range_keeps_only_its_readings(spark, tmp_path):
+    import datetime as dt
+    root = scale_dir("sf0.001")
+    start, end = dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1)
+    counts = _counts(pipeline.run_pipeline(spark, root, str(tmp_path / "run"), start=start, end=end))
+    l0 = live.level0_readings(spark, root)
+    assert counts["level0"] == l0.where((l0.ts >= start) & (l0.ts < end)).count()
+    full = _counts(pipeline.run_pipeline(spark, root, str(tmp_path / "full")))
+    assert counts["level0"] < full["level0"] and counts["legacy_level0"] <= full["legacy_level0"]
