@@ -19,19 +19,27 @@ DECLARED = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
     """``<root>/<name>.parquet`` when it exists, else ``<root>/<name>``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
+    if spark is not None and "://" in root:
+        from airq.sources.sinks import path_exists
+        return candidate if path_exists(spark, candidate) else f"{root}/{name}"
+    if os.path.exists(candidate):
         return candidate
     return f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str,
                declared: bool = True) -> DataFrame:
-    """Read one landed table by name from a folder of tables."""
+    """Read one landed table by name from a folder of tables.
+
+    All reading times are UTC, and clock hours and calendar days are formed in
+    the session time zone, so the session is pinned to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if declared and name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, name, spark))
