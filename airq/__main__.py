@@ -18,6 +18,7 @@ def _day(text: str | None) -> dt.datetime | None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the pipeline once."""
     ap = argparse.ArgumentParser(prog="airq", description=__doc__.splitlines()[0])
     ap.add_argument("--input", required=True, help="folder of landed tables by name")
     ap.add_argument("--output", required=True, help="output folder of this run")

@@ -21,10 +21,12 @@ HLL_LG_K = 14
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Aggregate: estimated distinct count from a HyperLogLog sketch."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def quantiles(col: str, probs: tuple[float, ...], accuracy: int = QUANTILE_ACCURACY):
+    """Aggregate: approximate quantiles, each an actual value of the group."""
     return F.percentile_approx(F.col(col), list(probs), accuracy)
 
 

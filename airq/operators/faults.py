@@ -47,6 +47,7 @@ def fault_features(df: DataFrame) -> DataFrame:
 
 
 def feature_names() -> list[str]:
+    """Names of the feature columns :func:`fault_features` adds, in model order."""
     return ([f"f_log_{c}" for c in FEATURE_CHANNELS] + [f"f_na_{c}" for c in FEATURE_CHANNELS]
             + ["f_r_pm1_pm25", "f_r_pm25_pm10", "f_r_nc05_nc10", "f_r_mass_count"])
 
@@ -68,6 +69,7 @@ def split_by_file(df: DataFrame, holdout: float = HOLDOUT_FRACTION, seed: int =
 
 
 def train_fault_model(labelled: DataFrame) -> PipelineModel:
+    """Fit the scaled, class-weighted logistic regression on labelled readings."""
     assembler = VectorAssembler(inputCols=feature_names(), outputCol="raw_features",
                                 handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")

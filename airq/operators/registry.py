@@ -49,11 +49,13 @@ def geocoded_listings(projected: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def with_short_names(geocoded: DataFrame) -> DataFrame:
+    """Add the ordered-replacement short name to geocoded listings."""
     return geocoded.withColumn(
         "short_name", short_name("friendly_name", "country_code", "is_indoor"))
 
 
 def with_station_slugs(geocoded: DataFrame) -> DataFrame:
+    """Add the regex-style station identifier to geocoded listings."""
     return geocoded.withColumn("station_slug", station_slug("friendly_name", "country_code"))
 
 
@@ -118,6 +120,7 @@ def shared_devices(docs: DataFrame) -> DataFrame:
 
 
 def registry_country_summary(registry: DataFrame) -> DataFrame:
+    """Registered devices and owner accounts per country and indoor flag."""
     return (registry.groupBy("country", "is_indoor")
             .agg(F.count(F.lit(1)).alias("devices"),
                  F.count_distinct("cloud_account_id").alias("accounts")))

@@ -38,10 +38,12 @@ def _pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
 
 
 def sensor_vs_reference_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor complete-hour PM2.5 next to the reference monitor at the same site and hour."""
     return _pairs(spark, root)[2]
 
 
 def fit_site_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares slope and intercept per collocated site, from the sensor/reference pairs."""
     return C.fit_site_calibration(_pairs(spark, root)[2])
 
 
@@ -54,6 +56,7 @@ def apply_fitted(hourly_rows: DataFrame, sites: DataFrame, fitted: DataFrame) ->
 
 
 def level2_with_fitted_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Live complete-hour PM2.5 calibrated with freshly fitted site coefficients."""
     h, sites, pairs = _pairs(spark, root)
     return apply_fitted(h, sites, C.fit_site_calibration(pairs))
 

@@ -10,6 +10,7 @@ from airq.sources.tables import read_table
 
 
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """The landed telemetry table, with its declared schema."""
     return read_table(spark, root, "telemetry")
 
 

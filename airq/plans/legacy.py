@@ -14,22 +14,27 @@ from airq.sources.tables import read_table
 
 
 def export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed legacy export files, one row per file."""
     return read_table(spark, root, "export_files")
 
 
 def ingest_legacy_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical typed readings of every export, with file metadata and cadence."""
     return legacy_readings(spark, root)
 
 
 def export_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """One row of device metadata per export file, from its preamble."""
     return X.export_metadata(export_files(spark, root))
 
 
 def export_header_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each export's name and unit header cells collapsed into display names."""
     return X.export_header_names(export_files(spark, root))
 
 
 def export_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: readings, timed readings, cadence, span, bad cells, line ends."""
     return X.export_file_summary(export_files(spark, root))
 
 
@@ -43,16 +48,19 @@ def select_exports_by_prefix(files: DataFrame, prefix: str) -> DataFrame:
 
 
 def exports_by_model_prefix(spark: SparkSession, root: str, prefix: str = MODEL_PREFIX) -> DataFrame:
+    """Export files of one model prefix, with serial and date range from the name."""
     names = select_exports_by_prefix(export_files(spark, root).select("file_name"), prefix)
     parts = X.parse_export_file_name("file_name")
     return names.select("file_name", *[v.alias(k) for k, v in parts.items()])
 
 
 def level0_hourly_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy Level 0 hourly table under the file-cadence rule."""
     return hourly.legacy_hourly_means(legacy_readings(spark, root))
 
 
 def level1_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy Level 1: status masks and cadence caps, every reading kept."""
     return quality.level1_readings(legacy_readings(spark, root))
 
 
@@ -62,27 +70,33 @@ def level1_hourly_from(l1: DataFrame) -> DataFrame:
 
 
 def level1_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy Level 1 hourly table from readings that keep PM1.0."""
     return level1_hourly_from(quality.level1_readings(legacy_readings(spark, root)))
 
 
 def level2_calibrated_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Level 2: Level 1 hourly rows with site calibration applied to PM2.5."""
     return C.level2_hourly(level1_hourly_means(spark, root), read_table(spark, root, "calibration"))
 
 
 def calibration_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Level 1 hourly sites without coefficients or with more than one set."""
     return C.calibration_coverage(level1_hourly_means(spark, root),
                                   read_table(spark, root, "calibration"))
 
 
 def decode_status_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Case-error and PM-error flags of every legacy reading."""
     return quality.decode_status_flags(legacy_readings(spark, root))
 
 
 def quality_flag_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-sensor counts of status errors, capped values and missing PM2.5."""
     return quality.quality_flag_summary(legacy_readings(spark, root))
 
 
 def reading_date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-padded date parts and export-format time of every timed legacy reading."""
     r = legacy_readings(spark, root).where(F.col("ts").isNotNull())
     parts = date_parts("ts")
     return r.select("file_name", "source_pos", *[v.alias(k) for k, v in parts.items()],
@@ -90,6 +104,7 @@ def reading_date_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_export_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country per export serial: from the serial lookup, else geocoded."""
     meta = X.export_metadata(export_files(spark, root))
     return R.resolve_export_country(meta, read_table(spark, root, "serial_country"),
                                     read_table(spark, root, "gazetteer"))

@@ -23,10 +23,12 @@ def merge_raw_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def level0_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The typed Level 0 table of the landed telemetry; no row removed."""
     return level0(spark, root)
 
 
 def level0_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings whose serial or timestamp does not parse, with the reason."""
     return L0.quarantine(telemetry(spark, root))
 
 
@@ -36,22 +38,27 @@ PROTOTYPE_CHANNELS = ["location", "is_indoor", "mcpm1x0", "ncpm1x0", "tpsize",
 
 
 def telemetry_channel_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Readings projected onto the prototype's channel request."""
     return L0.select_channels(telemetry(spark, root), PROTOTYPE_CHANNELS)
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds since the same sensor's previous reading, for every timed reading."""
     return hourly.reading_gaps(level0_timed(spark, root))
 
 
 def infer_device_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's reporting cadence: its most frequent gap, with counts and share."""
     return hourly.device_cadence(level0_timed(spark, root))
 
 
 def hourly_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor-hour: readings, modal gap, covered minutes and the 45-minute rule."""
     return hourly.hourly_coverage(level0_timed(spark, root))
 
 
 def completeness_rule_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The hour-scope and device-cadence rules side by side per sensor-hour."""
     return hourly.completeness_rules(level0_timed(spark, root))
 
 
@@ -61,10 +68,12 @@ def level0_hourly_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_means_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly means split by reported position and flags within complete hours."""
     return hourly.hourly_means_by_site(level0_timed(spark, root))
 
 
 def first_reading_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: time and metadata of its first reading, and its positions."""
     return hourly.first_reading_metadata(level0_timed(spark, root))
 
 
@@ -81,6 +90,7 @@ def local_time_hourly_means(spark: SparkSession, root: str,
 
 
 def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One reading per (serial, ts), keeping the first copy, with the copy count."""
     return reports.deduplicate(level0_timed(spark, root))
 
 
@@ -105,6 +115,7 @@ def slice_by_devices(l0: DataFrame, devices: DataFrame, start: dt.datetime | Non
 
 
 def slice_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of registered devices in the download window (one week from April 1)."""
     devices = read_table(spark, root, "registry").select(F.col("cloud_device_id").alias("device_id"))
     out = slice_by_devices(level0(spark, root), devices, SLICE_START, age_days=SLICE_AGE_DAYS)
     return out.select("source_file", "source_pos", "device_id", "serial", "ts", "pm2_5")
@@ -120,6 +131,7 @@ def registered_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def level1_readings_live(spark: SparkSession, root: str) -> DataFrame:
+    """Live Level 1: mass capped by each sensor's inferred cadence."""
     l0 = level0(spark, root)
     cadence = hourly.device_cadence(L0.timed(l0))
     return quality.level1_live(l0, cadence)
@@ -137,10 +149,12 @@ def time_ordered_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_means_from_complete_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Daily PM2.5 and PM10 per sensor from its complete hours."""
     return reports.daily_from_hourly(level0_hourly_means(spark, root))
 
 
 def diurnal_pm25_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean complete-hour PM2.5 by hour of day per sensor."""
     from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     g = h.groupBy("serial", F.hour("hour").cast("int").alias("hour_of_day")).agg(
@@ -151,6 +165,7 @@ def diurnal_pm25_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indoor_outdoor_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean complete-hour PM2.5 split by the indoor flag."""
     from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     g = h.groupBy(F.to_date("hour").alias("day"), "is_indoor").agg(
@@ -162,6 +177,7 @@ def indoor_outdoor_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hourly PM2.5 and PM10 per registry country and hour."""
     from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
     h = level0_hourly_means(spark, root)
     reg = read_table(spark, root, "registry").select(
@@ -178,40 +194,49 @@ def country_hourly_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner account: sensors, readings, complete hours and span."""
     t = level0_timed(spark, root)
     return reports.account_activity(t, hourly.hourly_means(t))
 
 
 def device_uptime_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: span, readings, hours with data and complete hours."""
     return reports.device_uptime(level0_timed(spark, root))
 
 
 def duplicate_reading_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per payload: exact repeated rows and readings other payloads also hold."""
     return reports.duplicate_report(telemetry(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per payload: arrival delay, late readings and out-of-order readings."""
     return reports.late_arrivals(level0(spark, root))
 
 
 def model_channel_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of readings carrying a value, per model and channel."""
     return reports.channel_completeness(telemetry(spark, root))
 
 
 def device_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors seen at two or more positions, with the span at each."""
     return reports.device_moves(level0_timed(spark, root))
 
 
 def approx_pm25_quantiles_device_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate PM2.5 median, 90th and 99th percentile per sensor and day."""
     return approx.device_day_quantiles(level0_timed(spark, root))
 
 
 def approx_fleet_hourly_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate fleet PM2.5 median and 95th percentile per clock hour."""
     l0 = level0(spark, root).where(F.col("ts").isNotNull())
     return approx.fleet_hourly_percentiles(l0)
 
 
 def approx_devices_per_country_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate reporting sensors and exact readings per country and day."""
     return approx.devices_per_country_day(level0_timed(spark, root),
                                           read_table(spark, root, "registry"))
 
@@ -219,6 +244,7 @@ def approx_devices_per_country_day(spark: SparkSession, root: str) -> DataFrame:
 def stratified_reading_sample(spark: SparkSession, root: str,
                               fraction: float = sampling.DEFAULT_FRACTION,
                               seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """About one percent of every sensor's readings, reproducibly drawn."""
     l0 = level0(spark, root).where(F.col("serial").isNotNull())
     return sampling.bernoulli_sample(l0, fraction, seed).select(
         "source_file", "source_pos", "serial", "ts", "pm2_5")
@@ -234,6 +260,7 @@ def nearest_place_for_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def colocated_device_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of sensors whose first positions lie within 0.05 degrees."""
     first = hourly.first_reading_metadata(level0_timed(spark, root))
     return colocated_clusters(first)
 

@@ -14,15 +14,18 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_device_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The whole registry after inserting newly listed devices."""
     return R.refresh_registry(read_table(spark, root, "registry"), _docs(spark, root),
                               read_table(spark, root, "gazetteer"))
 
 
 def device_projection(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per listed document, nested metadata flattened."""
     return R.project_devices(_docs(spark, root))
 
 
 def reverse_geocode_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest gazetteer place for every distinct listed coordinate pair."""
     pts = R.project_devices(_docs(spark, root)).select("latitude", "longitude")
     return nearest_place(pts, read_table(spark, root, "gazetteer"))
 
@@ -33,22 +36,27 @@ def _geocoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_short_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed document's short name, from the nearest place's country code."""
     return R.with_short_names(_geocoded(spark, root)).select(
         "account", "doc_pos", "device_id", "country_code", "short_name")
 
 
 def station_slugs(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed document's regex-style station identifier."""
     return R.with_station_slugs(_geocoded(spark, root)).select(
         "account", "doc_pos", "device_id", "station_slug")
 
 
 def registry_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Registered devices whose current listing differs in name, flag or owner."""
     return R.registry_drift(read_table(spark, root, "registry"), _docs(spark, root))
 
 
 def shared_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices listed under several accounts, the registering owner, disagreements."""
     return R.shared_devices(_docs(spark, root))
 
 
 def registry_country_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Registered devices and accounts per country and indoor flag."""
     return R.registry_country_summary(read_table(spark, root, "registry"))

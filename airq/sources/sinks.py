@@ -27,6 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -48,11 +49,13 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def current_version_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a table, or None."""
     versions = committed_versions(spark, path)
     return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def new_version_id() -> str:
+    """A version id that sorts by creation time and is unique."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 

@@ -54,3 +54,22 @@ def test_slice_by_age_back_from_an_explicit_end(spark):
     forward = slice_by_devices(l0, devices, start=dt.datetime(2024, 4, 1), age_days=7)
     assert back.count() == forward.count() > 0
     assert back.where((F.col("ts") < F.lit(dt.datetime(2024, 4, 1))) | (F.col("ts") >= F.lit(end))).count() == 0
+
+
+def test_fitted_coefficients_become_a_calibration_table(spark, tmp_path):
+    from airq.operators.calibration import fit_site_calibration, level2_hourly, write_calibration_table
+    from airq.sources.sinks import read_current
+    pairs = spark.createDataFrame(
+        [("s1", float(x), 2.0 * x + 1.0) for x in range(5)] + [("s2", 3.0, 1.0), ("s2", 3.0, 2.0)],
+        "site_name string, pm2_5 double, pm2_5_ref double")
+    fitted = fit_site_calibration(pairs)
+    rows = {r["site_name"]: r for r in fitted.collect()}
+    assert abs(rows["s1"]["slope"] - 2.0) < 1e-12 and abs(rows["s1"]["intercept"] - 1.0) < 1e-12
+    assert abs(rows["s1"]["r2"] - 1.0) < 1e-12 and rows["s2"]["slope"] is None
+    path = str(tmp_path / "calibration")
+    write_calibration_table(fitted, path)
+    table = read_current(spark, path)
+    assert [r["site_name"] for r in table.collect()] == ["s1"]
+    hourly = spark.createDataFrame([("s1", 1, None, 10.0, 1.0)],
+                                   "site_name string, serial long, hour timestamp, pm2_5 double, pm10 double")
+    assert level2_hourly(hourly, table).first()["pm2_5_calibrated"] == 21.0
