@@ -9,16 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["telemetry", "device_docs", "registry", "export_files", "gazetteer",
-          "calibration", "serial_country", "colocation"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from helpers import duck_for
 
 
 @pytest.fixture(scope="session")
@@ -40,16 +31,6 @@ def spark():
     session.stop()
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_cache():
     cons: dict[str, duckdb.DuckDBPyConnection] = {}

@@ -13,7 +13,7 @@ from airq.operators import clusters, faults, sampling
 from airq.plans import live
 from airq.plans.common import level0_timed
 from airq.sources.tables import read_table
-from conftest import scale_dir
+from helpers import scale_dir
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -12,7 +12,7 @@ from airq.operators.reports import keep_first
 from airq.plans.live import slice_by_devices
 from airq.sources.exports import export_metadata
 from airq.sources.tables import read_table
-from conftest import scale_dir
+from helpers import scale_dir
 
 
 def test_flatten_names_nested_fields_by_path(spark):

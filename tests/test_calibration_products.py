@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airq.plans import calibration, calibration_sql
-from conftest import scale_dir
+from helpers import scale_dir
 from frames import assert_same_rows
 
 # sf0.1 is the scale where sensor and reference hours overlap.

@@ -6,7 +6,7 @@ import pytest
 
 from airq.plans import live
 from airq.plans.live_sql import ORACLES
-from conftest import scale_dir
+from helpers import scale_dir
 from frames import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]

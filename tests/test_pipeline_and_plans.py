@@ -8,7 +8,7 @@ import pytest
 
 from airq.plans import legacy, live, pipeline, registry
 from airq.sources.sinks import committed_versions
-from conftest import scale_dir
+from helpers import scale_dir
 
 
 def _counts(df):

@@ -13,7 +13,7 @@ from airq.sources.exports import export_readings
 from airq.sources.tables import read_table
 from airq.sources.text_files import write_text_files
 from airq.streaming import products as P
-from conftest import scale_dir
+from helpers import scale_dir
 from frames import assert_same_rows
 
 ROOT = "sf0.01"
