@@ -123,3 +123,26 @@ def write_legacy_exports(spark: SparkSession, root: str) -> DataFrame:
     X.write_exports(level0_timed(spark, root), names, path)
     meta = X.export_metadata(X.read_export_files(spark, path))
     return meta.select("file_name", "serial", "n_readings")
+
+
+# Calibrated hours a day needs before its daily mean is reported (75 % of 24).
+MIN_DAILY_HOURS = 18
+
+
+def daily_calibrated_means(spark: SparkSession, root: str,
+                           min_hours: int = MIN_DAILY_HOURS) -> DataFrame:
+    """Daily calibrated PM2.5 per site and sensor from Level 2 hourly values.
+
+    A day is reported when at least ``min_hours`` of its hours carry a
+    calibrated value; the mean is unweighted over those hours and rounded as
+    the hourly tables. A site with two coefficient sets reports each set as
+    its own line, keyed by slope and intercept.
+    """
+    from airq.functions.stats import exact_count, exact_sum, mean_of, round_half_even
+    l2 = level2_calibrated_hourly(spark, root).where(F.col("pm2_5_calibrated").isNotNull())
+    g = l2.groupBy("site_name", "serial", "slope", "intercept", F.to_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("hours"),
+        exact_sum("pm2_5_calibrated").alias("s"), exact_count("pm2_5_calibrated").alias("c"))
+    return g.where(F.col("hours") >= F.lit(min_hours)).select(
+        "site_name", "serial", "slope", "intercept", "day", "hours",
+        round_half_even(mean_of("s", "c"), 2).alias("pm2_5_calibrated"))

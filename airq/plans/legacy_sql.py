@@ -242,6 +242,18 @@ SELECT s.serial_number, coalesce(l.country, g.country) AS country,
        CASE WHEN l.country IS NOT NULL THEN 'lookup' ELSE 'geocoded' END AS source
 FROM per_serial s LEFT JOIN lookup l USING (serial_number) LEFT JOIN geo g USING (serial_number)"""
 
+DAILY_CALIBRATED_MEANS = _L1H + """,
+l2 AS (
+  SELECT h.site_name, h.serial, c.slope, c.intercept, h.hour,
+         h.pm2_5 * c.slope + c.intercept AS pm2_5_calibrated
+  FROM hourly1 h JOIN calibration c ON h.site_name = c.site_name
+)
+SELECT site_name, serial, slope, intercept, CAST(hour AS DATE) AS day, count(*) AS hours,
+       round_even(sum(CAST(pm2_5_calibrated AS DECIMAL(30,10)))::DOUBLE / count(*) * 100, 0) / 100
+         AS pm2_5_calibrated
+FROM l2 WHERE pm2_5_calibrated IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 18"""
+
 ORACLES = {
     "ingest_legacy_exports": INGEST_LEGACY_EXPORTS,
     "export_metadata": EXPORT_METADATA,
@@ -257,4 +269,5 @@ ORACLES = {
     "quality_flag_summary": QUALITY_FLAG_SUMMARY,
     "reading_date_parts": READING_DATE_PARTS,
     "resolve_export_country": RESOLVE_EXPORT_COUNTRY,
+    "daily_calibrated_means": DAILY_CALIBRATED_MEANS,
 }
