@@ -133,13 +133,23 @@ def hourly_means_by_site(readings: DataFrame,
     The hour rule still looks at the whole (serial, hour) group; NULL keys
     form their own groups.
     """
-    kept = hourly_groups(readings).where("complete").select("serial", "hour")
+    # One aggregate per (serial, hour, position and flags) also collects the
+    # group's distinct seconds; a window over the few groups of each hour
+    # merges them to apply the hour rule to the whole (serial, hour).
     split = (readings.withColumn("hour", hour_start("ts"))
              .groupBy("serial", "hour", *site_keys)
-             .agg(F.count(F.lit(1)).alias("n"), *_sum_cols(list(measures))))
-    return (split.join(kept, ["serial", "hour"], "left_semi")
-            .select("serial", "hour", *site_keys, F.col("n").cast("long"),
-                    *rounded_means(list(measures))))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.collect_set(F.unix_seconds("ts")).alias("secs"),
+                  *_sum_cols(list(measures))))
+    hour = Window.partitionBy("serial", "hour")
+    split = (split.withColumn("hour_n", F.sum("n").over(hour))
+             .withColumn("hour_secs", F.array_sort(F.array_distinct(
+                 F.flatten(F.collect_list("secs").over(hour))))))
+    zeros = F.col("hour_n") - F.size("hour_secs")
+    modal = modal_value(F.array_sort(gaps_of_sorted("hour_secs")), zeros) / F.lit(60.0)
+    kept = split.where(F.col("hour_n").cast("double") * modal >= F.lit(float(MIN_COMPLETE_MINUTES)))
+    return kept.select("serial", "hour", *site_keys, F.col("n").cast("long"),
+                       *rounded_means(list(measures)))
 
 
 # ---------------------------------------------------------------- gaps and cadence
