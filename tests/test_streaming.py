@@ -117,3 +117,26 @@ def test_legacy_export_stream_ingests_each_file_once(spark, tmp_path):
     assert len([n for n in os.listdir(landing / "d2") if not n.startswith(".")]) == files.count()
     P.legacy_export_stream(P.export_file_stream(spark, str(landing / "*"), 3), out, ck)
     assert P.streamed_legacy_readings(spark, out).count() == want.count()
+
+
+def test_a_stop_after_the_log_write_replays_without_duplicates(spark, tmp_path):
+    root = scale_dir(ROOT)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "merged", "ck"))
+    _land_telemetry(spark, root, landing)
+    from airq.streaming.log import BatchLog
+    log = BatchLog(spark, out)
+
+    def dies_after_second_write(df, bid):
+        log.write(P.merge_partials(df), bid)
+        if bid == 1:
+            raise RuntimeError("stopped between the log write and the batch commit")
+
+    try:
+        P.run_available(P.telemetry_stream(spark, landing, 3), dies_after_second_write, ck)
+    except Exception:
+        pass
+    assert sorted(log.committed()) == [0, 1]
+    P.merge_payload_stream(P.telemetry_stream(spark, landing, 3), out, ck)
+    l0 = timed(level0_readings(read_table(spark, root, "telemetry")))
+    assert P.merged_readings(spark, out).count() == l0.select("serial", "ts").distinct().count()
+    assert P.merged_readings(spark, out).agg(F.sum("n_arrivals")).first()[0] == l0.count()
