@@ -8,6 +8,7 @@ from airq.operators import calibration, hourly, quality
 from airq.plans.legacy import level1_hourly_from
 from airq.sources import exports as X
 
+# A made-up export: device, name and readings are invented for the test.
 HEAD = ("device_id,dev1\nmodel,8143\nserial,81430000001\nfriendlyName,Lab, North Wing\n"
         "is_indoor,False\nlatitude,10.5\nlongitude,20.25\n\n")
 NAMES = ("Timestamp,PM1.0,PM2.5,PM4.0,PM10,PM0.5 NC,PM1.0 NC,PM2.5 NC,PM4.0 NC,PM10 NC,"

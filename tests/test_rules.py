@@ -121,6 +121,7 @@ def test_rounding_half_even_on_the_double(spark, value, expected):
 
 
 def _doc(account, pos, device, name, lat=10.0, lon=20.0):
+    """A made-up listing document (accounts, devices and names are invented)."""
     return (account, pos, "acc", device, "8143", "81430000001",
             (name, True, False, lon, lat), "active", T0, T0)
 
