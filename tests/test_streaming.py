@@ -140,3 +140,23 @@ def test_a_stop_after_the_log_write_replays_without_duplicates(spark, tmp_path):
     l0 = timed(level0_readings(read_table(spark, root, "telemetry")))
     assert P.merged_readings(spark, out).count() == l0.select("serial", "ts").distinct().count()
     assert P.merged_readings(spark, out).agg(F.sum("n_arrivals")).first()[0] == l0.count()
+
+
+def test_compacted_logs_give_the_same_tables(spark, tmp_path):
+    root = scale_dir(ROOT)
+    landing = str(tmp_path / "landing")
+    _land_telemetry(spark, root, landing)
+    merged, hourly_out = str(tmp_path / "merged"), str(tmp_path / "hourly")
+    P.merge_payload_stream(P.telemetry_stream(spark, landing, 3), merged, str(tmp_path / "ck1"))
+    P.hourly_stream(P.telemetry_stream(spark, landing, 3), hourly_out, str(tmp_path / "ck2"))
+    before_m = P.merged_readings(spark, merged).toPandas()
+    before_h = P.streamed_hourly_means(spark, hourly_out).toPandas()
+    assert P.compact_merged(spark, merged) is not None
+    P.compact_hourly(spark, hourly_out)
+    assert_same_rows(P.merged_readings(spark, merged).toPandas(), before_m)
+    assert_same_rows(P.streamed_hourly_means(spark, hourly_out).toPandas(), before_h)
+    # New landings after the snapshot are still picked up on top of it.
+    extra = str(tmp_path / "landing" / "late")
+    read_table(spark, root, "telemetry").limit(0).write.parquet(extra)
+    P.merge_payload_stream(P.telemetry_stream(spark, landing, 3), merged, str(tmp_path / "ck1"))
+    assert_same_rows(P.merged_readings(spark, merged).toPandas(), before_m)
