@@ -150,3 +150,40 @@ def test_hourly_metadata_comes_from_the_first_reading(spark):
                                               "source_pos long, latitude double, pm2_5 double")
     out = hourly.hourly_means(df, ["pm2_5"], ["latitude"]).collect()
     assert len(out) == 1 and out[0]["latitude"] == 1.0
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("73400000001", 73400000001), (" 73400000001 ", 73400000001), ("\t12\n", 12), ("+5", 5),
+    ("n/a", None), ("", None), (None, None), ("1.0", None), ("12a", None),
+    ("99999999999999999999", None)])
+def test_serial_text(spark, text, expected):
+    from airq.functions import parse_serial
+    df = spark.createDataFrame([(text,)], "s string")
+    assert df.select(parse_serial("s").alias("v")).first()["v"] == expected
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2024-01-01 00:00:05", dt.datetime(2024, 1, 1, 0, 0, 5)),
+    ("2024-01-01T00:00:05Z", dt.datetime(2024, 1, 1, 0, 0, 5)),
+    ("2024-02-30 00:00:00", None), ("NaT", None), ("", None), (None, None),
+    ("2024-01-01 00:00", None), ("2024-01-01T00:00:05", None)])
+def test_live_timestamp_text(spark, text, expected):
+    from airq.functions import parse_live_timestamp
+    df = spark.createDataFrame([(text,)], "s string")
+    assert df.select(parse_live_timestamp("s").alias("v")).first()["v"] == expected
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("1/2/2024 3:04", dt.datetime(2024, 1, 2, 3, 4)), ("01/02/2024 03:04", dt.datetime(2024, 1, 2, 3, 4)),
+    (" 12/31/2024 23:59 ", dt.datetime(2024, 12, 31, 23, 59)), ("13/01/2024 00:00", None), ("ERR", None)])
+def test_legacy_timestamp_text(spark, text, expected):
+    from airq.functions import parse_legacy_timestamp
+    df = spark.createDataFrame([(text,)], "s string")
+    assert df.select(parse_legacy_timestamp("s").alias("v")).first()["v"] == expected
+
+
+def test_nan_becomes_null_and_numbers_parse(spark):
+    from airq.functions import nan_to_null, parse_number
+    df = spark.createDataFrame([(float("nan"), " 7 "), (1.5, "ERR"), (None, "NaN")], "x double, t string")
+    rows = df.select(nan_to_null("x").alias("a"), parse_number("t").alias("b")).collect()
+    assert [(r["a"], r["b"]) for r in rows] == [(None, 7.0), (1.5, None), (None, None)]
