@@ -160,3 +160,22 @@ def test_compacted_logs_give_the_same_tables(spark, tmp_path):
     read_table(spark, root, "telemetry").limit(0).write.parquet(extra)
     P.merge_payload_stream(P.telemetry_stream(spark, landing, 3), merged, str(tmp_path / "ck1"))
     assert_same_rows(P.merged_readings(spark, merged).toPandas(), before_m)
+
+
+def test_json_payload_files_stream_into_the_merge(spark, tmp_path):
+    import json
+    landing = tmp_path / "payloads"
+    landing.mkdir()
+    rows = [{"cloud_account_id": "acc", "cloud_device_id": "dev1", "model": "8143",
+             "serial": "81430000001", "timestamp": f"2024-01-01 00:{m:02d}:00", "is_indoor": False,
+             "is_public": True, "mcpm2x5": float(m)} for m in range(0, 60, 15)]
+    (landing / "a_81430000001_2024-01-01_2024-01-01.json").write_text(json.dumps(rows))
+    # A re-fetch of an overlapping range, and a made-up error body.
+    (landing / "b_81430000001_2024-01-01_2024-01-01.json").write_text(json.dumps(rows[2:]))
+    (landing / "c_81430000001_2024-01-02_2024-01-02.json").write_text('{"error": "not_found"}')
+    out, ck = str(tmp_path / "merged"), str(tmp_path / "ck")
+    P.merge_payload_stream(P.payload_file_stream(spark, str(landing), 1), out, ck)
+    got = {r["ts"].minute: r for r in P.merged_readings(spark, out).collect()}
+    assert sorted(got) == [0, 15, 30, 45]
+    assert [got[m]["n_arrivals"] for m in (0, 15, 30, 45)] == [1, 1, 2, 2]
+    assert got[30]["pm2_5"] == 30.0 and got[30]["fetched_at"] is not None
