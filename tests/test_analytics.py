@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airq.operators import clusters, faults, sampling
+from airq.operators import clusters, faults
 from airq.plans import live
 from airq.plans.common import level0_timed
 from airq.sources.tables import read_table
