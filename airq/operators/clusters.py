@@ -23,6 +23,7 @@ from airq.session import ensure_checkpoint_dir
 
 DEFAULT_RADIUS = 0.05
 MAX_ROUNDS = 100
+CHECKPOINT_EVERY = 4
 
 
 def _cells(df: DataFrame, width: float) -> DataFrame:
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
     sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
                .where(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         proposed = (sym.join(labels.withColumnRenamed("node", "b"), "b")
                     .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
         step = (labels.join(proposed, "node", "left")
@@ -52,10 +53,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
         jumped = (step.join(parent, "label", "left")
                   .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
         updated = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .select("node", "label", (F.col("label") < F.col("old")).alias("changed"))
-                   ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
+                   .select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
+        # Cached between rounds; every few rounds a reliable checkpoint cuts
+        # the lineage, so a lost executor recomputes at most those rounds.
+        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 \
+            else updated.cache()
+        done = updated.where("changed").limit(1).count() == 0
+        previous, labels = labels, updated.select("node", "label")
+        previous.unpersist()
+        if done:
             break
     return labels.select("node", F.col("label").alias("component"))
 
