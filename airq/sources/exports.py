@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq import schema as S
+from airq.sources.tables import file_base_name
 from airq.functions.parsing import (parse_bool_text, parse_int,
                                     parse_legacy_timestamp, parse_number,
                                     parse_serial)
@@ -41,7 +42,7 @@ def read_export_files(spark: SparkSession, path: str,
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.text(path, wholetext=True)
     return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+        file_base_name(F.input_file_name()).alias("file_name"),
         F.col("value").alias("content"))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airq import schema as S
 
@@ -43,3 +44,13 @@ def read_table(spark: SparkSession, root: str, name: str,
     if declared and name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(root, name, spark))
+
+
+def file_base_name(path: Column) -> Column:
+    """Decoded last part of a file path as Spark reports it (a URI).
+
+    Spark percent-encodes paths (a space is ``%20``) but leaves ``+`` as is,
+    so ``+`` is protected before decoding.
+    """
+    encoded = F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
