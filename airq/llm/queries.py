@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import bpe, decontamination, sharding, simhash, toxicity, url_filters
+from airq.llm import bpe, decontamination, passages, pii, sharding, simhash, topk, toxicity, url_filters
 from airq.sources.tables import read_table
 
 SHARDS = 16
@@ -67,3 +67,25 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return topk.top_products(read_table(spark, root, "embeddings"), "vec_id", "embedding",
+                             F.col("vec_id") % 50 == 0)
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.find_private(read_table(spark, root, "documents"), "doc_id", "text")
+    counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long) as n_{kind}")
+              for kind in pii.KINDS]
+    return found.select(F.col("doc").alias("doc_id"), *counts,
+                        F.sha2(pii.span_list("base").cast("binary"), 256).alias("base_sha256"),
+                        pii.span_list("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents have."""
+    left = passages.remove_repeats(read_table(spark, root, "documents"), "doc_id", "text")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
