@@ -240,7 +240,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
     buckets = size // BUCKET_BYTES + 1
     found = (rows.where("key is not null").mapInArrow(lambda b: _file(b, buckets, length), "bucket int, data binary")
              .groupBy("bucket").applyInArrow(lambda t: _compare(t, length), _FOUND).checkpoint())
-    placed = rows.repartition("key", "tag")
+    # Both joins below read one shuffle of the texts.
+    placed = rows.where("key is not null").repartition("key", "tag")
     asked = (found.where("gram is not null").groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end", "gram")).alias("asked")))
     pieces = (placed.join(asked, ["key", "tag"]).select("key", "tag", "text", "asked")
@@ -250,6 +251,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
                            "key long, tag int, start int, end int"))
     spans = (found.where("gram is null").drop("gram").unionByName(edges).groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (placed.join(spans, ["key", "tag"], "left").select("key", "text", "spans")
+    nameless = rows.where("key is null").select("key", "text", F.lit(None).alias("spans"))
+    return (placed.join(spans, ["key", "tag"], "left").select("key", "text", "spans").unionByName(nameless)
             .mapInArrow(_strip, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("key", key))
