@@ -24,8 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS_KEPT = 400_000
-PAIRS_KEPT = 400_000
+WORDS_KEPT = 150_000
+PAIRS_KEPT = 250_000
 # How byte-level vocabularies split text into words before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A word always starts at a space that something other than white space follows.
