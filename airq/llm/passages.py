@@ -80,26 +80,29 @@ def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Itera
                                           pa.array(packed, pa.binary())], ["bucket", "data"])
 
 
+# Columns in packed form with the number of bytes kept of each; six bytes of a hash are
+# enough to tell rows apart.
+_PACKED = (("gram", 6), ("stretch", 6), ("key", 8), ("tag", 4), ("start", 4), ("count", 1))
+
+
 def _pack(rows: np.ndarray) -> bytes:
-    """Columns one after the other; six bytes of each hash are enough to tell rows apart."""
-    def short(name: str) -> bytes:
-        return np.ascontiguousarray(rows[name]).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-    return b"".join([short("gram"), short("stretch"), *[np.ascontiguousarray(rows[n]).tobytes()
-                                                        for n in ("key", "tag", "start")],
-                     rows["count"].astype(np.uint8).tobytes()])
+    """Columns byte by byte, keys as differences, so that equal high bytes compress away."""
+    parts = []
+    for name, size in _PACKED:
+        values = np.diff(rows[name], prepend=rows[name].dtype.type(0)) if name == "key" else rows[name]
+        parts.append(np.ascontiguousarray(values).view(np.uint8).reshape(len(rows), -1)[:, :size].T.tobytes())
+    return b"".join(parts)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    n = len(data) // 29
+    n = len(data) // sum(size for _, size in _PACKED)
     rows, at = np.empty(n, _FILED), 0
-    for name in ("gram", "stretch"):
-        whole = np.zeros((n, 8), np.uint8)
-        whole[:, :6] = np.frombuffer(data, np.uint8, 6 * n, at).reshape(n, 6)
-        rows[name] = whole.view("<u8")[:, 0]
-        at += 6 * n
-    for name, kind in (("key", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("count", "u1")):
-        rows[name] = np.frombuffer(data, kind, n, at)
-        at += n * np.dtype(kind).itemsize
+    for name, size in _PACKED:
+        whole = np.zeros((n, _FILED[name].itemsize), np.uint8)
+        whole[:, :size] = np.frombuffer(data, np.uint8, size * n, at).reshape(size, n).T
+        rows[name] = whole.view(_FILED[name])[:, 0]
+        at += size * n
+    rows["key"] = np.cumsum(rows["key"])
     return rows
 
 
@@ -125,19 +128,28 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
         "gram": pa.array(rows["gram"].view(np.int64), mask=repeated)})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``gram``, ``key``, ``tag``, ``start`` and ``piece`` for the asked stretches."""
+def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The asked stretches, as one compressed table per bucket and batch."""
     for batch in batches:
         asked = batch.column(3)
-        counts = np.diff(asked.offsets.to_numpy())
         wanted = asked.flatten()
         starts, ends = wanted.field("start"), wanted.field("end")
         texts = batch.column(2).to_pylist()
-        which = np.repeat(np.arange(batch.num_rows), counts)
+        which = np.repeat(np.arange(batch.num_rows), np.diff(asked.offsets.to_numpy()))
         pieces = [texts[i][s:e] for i, s, e in zip(which.tolist(), starts.to_pylist(), ends.to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [wanted.field("gram"), batch.column(0).take(which), batch.column(1).take(which), starts,
-             pa.array(pieces, pa.binary())], ["gram", "key", "tag", "start", "piece"])
+        table = pa.table({"key": batch.column(0).take(which), "tag": batch.column(1).take(which),
+                          "start": starts, "piece": pa.array(pieces, pa.binary())})
+        place = wanted.field("gram").to_numpy() % buckets
+        order = np.argsort(place, kind="stable")
+        cuts = np.flatnonzero(np.diff(place[order], prepend=-1))
+        packed = []
+        for rows in np.split(order, cuts[1:]) if len(cuts) else ():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(table.take(rows).combine_chunks())
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(place[order][cuts].astype(np.int32)),
+                                          pa.array(packed, pa.binary())], ["bucket", "data"])
 
 
 def sorted_passages(pieces: list[bytes], keys: np.ndarray, length: int) -> tuple:
@@ -189,6 +201,8 @@ def repeated_spans(pieces: list[bytes], keys: np.ndarray, length: int = LENGTH,
 
 
 def _shard(table: pa.Table, length: int) -> pa.Table:
+    """Spans of repeated passages among all stretches of a bucket."""
+    table = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("data")])
     keys, tags, starts = (table.column(c).to_numpy() for c in ("key", "tag", "start"))
     piece, offset = repeated_spans(table.column("piece").to_pylist(), keys, length)
     order = np.lexsort((offset, piece))
@@ -244,11 +258,9 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
     placed = rows.where("key is not null").repartition("key", "tag")
     asked = (found.where("gram is not null").groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end", "gram")).alias("asked")))
-    pieces = (placed.join(asked, ["key", "tag"]).select("key", "tag", "text", "asked")
-              .mapInArrow(_cut, "gram long, key long, tag int, start int, piece binary"))
-    edges = (pieces.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
-             .applyInArrow(lambda t: _shard(t.drop_columns("bucket") if "bucket" in t.column_names else t, length),
-                           "key long, tag int, start int, end int"))
+    edges = (placed.join(asked, ["key", "tag"]).select("key", "tag", "text", "asked")
+             .mapInArrow(lambda b: _cut(b, buckets), "bucket int, data binary").groupBy("bucket")
+             .applyInArrow(lambda t: _shard(t, length), "key long, tag int, start int, end int"))
     spans = (found.where("gram is null").drop("gram").unionByName(edges).groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     nameless = rows.where("key is null").select("key", "text", F.lit(None).alias("spans"))
