@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.text import words
+from airq.session import ensure_checkpoint_dir
 
 MAX_LABELLED = 10_000
 MAX_WORDS = 300
@@ -69,18 +70,20 @@ def fit_chain(docs: DataFrame, key: str, text: str, labels: DataFrame, categorie
     """Fit one :class:`Link` per category on the documents that ``labels`` names.
 
     ``labels`` has the key and a 0/1 column for each category; rows with a null label
-    are skipped. The words of a model, at most ``max_words``, are chosen over all labelled
-    documents; its weights are fitted on about ``max_labelled`` of them, drawn evenly by
-    a hash of the key. A category without both classes gets a constant probability.
+    are skipped. The words of a model, at most ``max_words``, and its weights come from
+    about ``max_labelled`` labelled documents, drawn evenly by a hash of the key. A category without both classes gets a constant probability.
     """
     marks = labels.select(F.col(key).alias("_key"), *[F.col(c).cast("double") for c in categories])
-    rows = (docs.select(F.col(key).alias("_key"), words(F.col(text)).alias("w"))
-            .join(marks, "_key"))
-    chosen = {c: _telling_words(rows, c, max_words) for c in categories}
-    known = sorted({w for ws in chosen.values() for w in ws})
     share = max_labelled / max(marks.count(), 1)
     drawn = F.pmod(F.xxhash64("_key", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = (rows.where(drawn)
+    # The sample's keys are few by construction, so the texts needn't move to meet them.
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_body"))
+            .join(F.broadcast(marks.where(drawn)), "_key")
+            .withColumn("w", words(F.col("_body"))).drop("_body").checkpoint())
+    chosen = {c: _telling_words(rows, c, max_words) for c in categories}
+    known = sorted({w for ws in chosen.values() for w in ws})
+    sample = (rows
               .select(F.pmod(F.xxhash64("_key", F.lit("fold")), F.lit(FOLDS)).alias("fold"),
                       F.array_intersect("w", _literals(known)).alias("found"), *categories).collect())
     place = {w: i for i, w in enumerate(known)}
