@@ -8,8 +8,7 @@ all sensors inside one cell are linked to each other and the cell can stand
 for them as a single node. Links are then needed only between distinct
 positions of nearby cells (an equi-join on the cell key over a 5 x 5 block),
 never between all pairs of sensors at one place. Components of the cell graph
-come from min-label propagation; each round is checkpointed to the shared
-folder to keep the plan short.
+come from star contractions that run until nothing changes.
 """
 
 from __future__ import annotations
@@ -19,11 +18,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.session import ensure_checkpoint_dir
+from airq.operators.components import connected_components
 
 DEFAULT_RADIUS = 0.05
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 4
 
 
 def _cells(df: DataFrame, width: float) -> DataFrame:
@@ -31,41 +28,6 @@ def _cells(df: DataFrame, width: float) -> DataFrame:
              .withColumn("cj", F.floor(F.col("longitude") / F.lit(width)).cast("long"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Min-label propagation with pointer jumping over an undirected graph.
-
-    ``nodes`` has ``node`` (long); ``edges`` has ``a`` and ``b``. Returns
-    ``node`` and ``component`` (the smallest node id of its component). Each
-    round takes the smallest label among a node's neighbours, then jumps to
-    the label of that label, which shortens label chains geometrically; every
-    round is checkpointed so the plan stays short.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-               .where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for round_no in range(max_rounds):
-        proposed = (sym.join(labels.withColumnRenamed("node", "b"), "b")
-                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        step = (labels.join(proposed, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        updated = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .select("node", "label", (F.col("label") < F.col("old")).alias("changed")))
-        # Cached between rounds; every few rounds a reliable checkpoint cuts
-        # the lineage, so a lost executor recomputes at most those rounds.
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 \
-            else updated.cache()
-        done = updated.where("changed").limit(1).count() == 0
-        previous, labels = labels, updated.select("node", "label")
-        previous.unpersist()
-        if done:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def colocated_clusters(first_positions: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Per serial with a known first position: cluster id (smallest serial) and size."""
     pts = first_positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
