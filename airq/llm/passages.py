@@ -56,7 +56,12 @@ def filed_passages(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.nd
     if window > step:
         least = np.minimum(least[:step - window], least[window - step:])
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    return least[starts], starts, np.diff(np.append(starts, len(least)))
+    counts = np.diff(np.append(starts, len(least)))
+    # Text that repeats itself chooses the same bytes on and on; its stretches are kept short.
+    parts = -(-counts // window)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return (np.repeat(least[starts], parts), np.repeat(starts, parts) + nth * window,
+            np.minimum(np.repeat(counts, parts) - nth * window, window))
 
 
 def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Iterator[pa.RecordBatch]:

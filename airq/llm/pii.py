@@ -91,9 +91,12 @@ def _discovered(base: DataFrame) -> DataFrame:
     over = {k: F.expr(f"exists({k}, x -> x.start < end and x.end > start)") for k in KINDS}
     opens = {k: F.expr(f"exists({k}, x -> x.start between start - 1 and end)") for k in KINDS}
     seed = F.coalesce(*[F.when(over[k] & opens[k], k) for k in KINDS])
+    # A seed's value is all of the identifier, which may hold spaces.
+    whole = F.coalesce(*[F.when(F.col("seed") == k, F.expr(
+        f"get(filter({k}, x -> x.start between start - 1 and end), 0).value")) for k in KINDS], F.col("value"))
     inside = over["email"] | over["ip"] | over["card"] | over["phone"]
     tokens = (tokens.withColumn("seed", seed).where(F.col("seed").isNotNull() | ~inside)
-              .select("doc", "text_hash", "pattern", "value", "start", "end", "seed"))
+              .select("doc", "text_hash", "pattern", whole.alias("value"), "start", "end", "seed"))
     edges = tokens.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_VALUES)
     edges = edges.join(sizes, "pattern").checkpoint()
