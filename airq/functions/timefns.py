@@ -52,3 +52,8 @@ def date_parts(c: Column | str) -> dict[str, Column]:
 def format_export_timestamp(c: Column | str) -> Column:
     """Timestamp in the legacy export layout ``MM/DD/YYYY HH:MM``."""
     return F.date_format(_col(c), EXPORT_TS_WRITE_FORMAT)
+
+
+def utc_literal(moment: dt.datetime) -> Column:
+    """A timestamp literal; a moment without a time zone is UTC, whatever the process's zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))

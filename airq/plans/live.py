@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.timefns import shift_time
+from airq.functions.timefns import shift_time, utc_literal
 from airq.operators import approx, hourly, level0 as L0, quality, reports, sampling
 from airq.operators.clusters import colocated_clusters
 from airq.operators.geo import nearest_place
@@ -110,7 +110,7 @@ def slice_by_devices(l0: DataFrame, devices: DataFrame, start: dt.datetime | Non
         end = start + dt.timedelta(days=age_days or 0)
     elif start is None:
         start = end - dt.timedelta(days=age_days or 0)
-    rng = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    rng = (F.col("ts") >= utc_literal(start)) & (F.col("ts") < utc_literal(end))
     return l0.where(F.col("ts").isNotNull() & rng).join(devices, "device_id", "left_semi")
 
 
@@ -282,7 +282,8 @@ def write_per_device_extracts(l0: DataFrame, path: str) -> str:
 
 def read_extract_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per written extract: rows and time span, read back from the folder."""
-    return (spark.read.parquet(path)
+    # Declared types: an id such as 0012 is text, not a number.
+    return (spark.read.schema("ts timestamp, device_id string, day date").parquet(path)
             .groupBy("device_id", "day")
             .agg(F.count(F.lit(1)).cast("long").alias("n_rows"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
