@@ -152,15 +152,16 @@ def mask_private(docs: DataFrame, key: str, text: str) -> DataFrame:
     All rows and columns stay; null texts stay null. Where spans overlap, the first one
     covers what they share.
     """
-    found = (find_private(docs, key, text).where("size(spans) > 0").select("doc", "text_hash", "spans")
+    found = (find_private(docs, key, text).where("size(spans) > 0")
+             .select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
              .distinct())
-    same = docs[key].eqNullSafe(found["doc"]) & (F.xxhash64(docs[text]) == found["text_hash"])
+    same = docs[key].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text]) == found["_hash"])
     body = F.expr(f"""aggregate(
-        array_sort(transform(spans, x -> struct(x.start as start, x.end as end, x.kind as kind))),
+        array_sort(transform(_spans, x -> struct(x.start as start, x.end as end, x.kind as kind))),
         struct(0 as at, '' as done),
         (a, x) -> if(x.end <= a.at, a, struct(x.end as at, concat(
             a.done, substring(`{text}`, a.at + 1, greatest(x.start - a.at, 0)), '[', x.kind, ']') as done)),
         a -> concat(a.done, substring(`{text}`, a.at + 1)))""")
     joined = docs.join(found, same, "left")
-    return joined.select(*[F.when(F.col("spans").isNull(), docs[c]).otherwise(body).alias(c)
+    return joined.select(*[F.when(F.col("_spans").isNull(), docs[c]).otherwise(body).alias(c)
                            if c == text else docs[c] for c in docs.columns])
