@@ -16,11 +16,20 @@ LEGACY_TS_FORMAT = "M/d/yyyy H:mm"
 # Layout legacy exports are written with (zero-padded).
 EXPORT_TS_WRITE_FORMAT = "MM/dd/yyyy HH:mm"
 
+WHITE_SPACE = " \t\n\v\f\r"
+# Decimal numbers as text; Java would also read 5d, 7F and hexadecimal.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without white space of any kind around it."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def parse_serial(c: Column | str) -> Column:
     """Serial text, trimmed of white space, as a whole base-10 64-bit integer."""
     return _col(c).try_cast("bigint")
@@ -34,7 +43,7 @@ def parse_live_timestamp(c: Column | str) -> Column:
 
 def parse_legacy_timestamp(c: Column | str) -> Column:
     """Export time text ``M/D/YYYY H:MM`` (padded or not) as UTC, else NULL."""
-    return F.try_to_timestamp(F.trim(_col(c)), F.lit(LEGACY_TS_FORMAT))
+    return F.try_to_timestamp(trim_space(c), F.lit(LEGACY_TS_FORMAT))
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -43,13 +52,14 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text cell as a double; empty, junk and NaN text become NULL."""
-    return nan_to_null(F.trim(_col(c)).try_cast("double"))
+    """Text cell as a double; text that isn't a decimal number becomes NULL."""
+    text = trim_space(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Text cell as a whole 32-bit integer, else NULL."""
-    return F.trim(_col(c)).try_cast("int")
+    return trim_space(c).try_cast("int")
 
 
 def parse_bool_text(c: Column | str) -> Column:

@@ -5,34 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airq.functions.parsing import _col
+from airq.functions.parsing import _col, nan_to_null
 
-# Measures are summed exactly, as 64-bit integers at a fixed resolution of
-# 1e-8, so that a mean does not depend on how rows were split across partitions
-# and the sum stays on Spark's fast long arithmetic. Values with more than
-# eight decimals are resolved to 1e-8 before summing.
-SUM_SCALE = 100_000_000
+# Fractions are summed as 64-bit integers in units of 1e-8.
+FRACTION_UNITS = 100_000_000
 
 
-def scaled(c: Column | str) -> Column:
-    """The value in units of 1e-8 as a long; NULL beyond about +-9.2e10."""
-    return F.rint(_col(c) * F.lit(float(SUM_SCALE))).try_cast("long")
+def exact_sum(c: Column | str, times: Column | int = 1) -> Column:
+    """Sum of a double column, each value taken ``times`` times; NULL and NaN are skipped.
+
+    Whole parts and fractions are summed apart. Whole numbers add up exactly in doubles
+    and fractions in longs, so the sum doesn't depend on how rows were split across
+    partitions (whole parts beyond 2**53 in total are rounded), and no value is too large.
+    :func:`merged_sum` adds such sums up, :func:`mean_of` takes their mean.
+    """
+    value = nan_to_null(c)
+    whole = F.rint(value)
+    # The fraction of an infinite value isn't a number.
+    fraction = F.rint(F.nanvl(value - whole, F.lit(0.0)) * F.lit(float(FRACTION_UNITS))).cast("long")
+    return F.struct(F.sum(whole * times).alias("whole"), F.sum(fraction * times).alias("fraction"))
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Partition-independent sum of a double column (NULLs skipped), scaled."""
-    return F.sum(scaled(c))
+def merged_sum(total: Column | str) -> Column:
+    """Sum of several groups' :func:`exact_sum`."""
+    return F.struct(F.sum(_col(total)["whole"]).alias("whole"),
+                    F.sum(_col(total)["fraction"]).alias("fraction"))
 
 
 def exact_count(c: Column | str) -> Column:
     """Values counted by :func:`exact_sum`."""
-    return F.count(scaled(c))
+    return F.count(nan_to_null(c))
 
 
 def mean_of(total: Column | str, count: Column | str) -> Column:
-    """Mean from a scaled :func:`exact_sum` and a non-NULL count; NULL for 0."""
-    unscaled = _col(total).cast("double") / F.lit(float(SUM_SCALE))
-    return F.try_divide(unscaled, _col(count).cast("double"))
+    """Mean from an :func:`exact_sum` and its :func:`exact_count`; NULL for none."""
+    units = F.lit(float(FRACTION_UNITS))
+    total = _col(total)
+    value = (total["whole"] * units + total["fraction"].cast("double")) / units
+    return F.try_divide(value, _col(count).cast("double"))
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:

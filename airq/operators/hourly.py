@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from airq import schema as S
 from airq.functions.stats import (exact_count, exact_sum, gaps_of_sorted,
-                                  mean_of, modal_value, round_half_even,
-                                  scaled)
+                                  mean_of, merged_sum, modal_value, round_half_even)
 from airq.functions.timefns import hour_start
+from airq.operators.copies import expand_copies
 
 MIN_COMPLETE_MINUTES = 45
 
@@ -167,10 +167,6 @@ def hour_bounds(readings: DataFrame) -> DataFrame:
     return g.withColumn("prev_last_ts", F.lag("last_ts").over(w))
 
 
-# Largest number of identical copies one output task regenerates.
-COPIES_PER_TASK = 1 << 20
-
-
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Seconds since the same sensor's previous reading, for every reading.
 
@@ -193,20 +189,8 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     keys = keys.join(bounds, ["serial", "hour"], "left")
     prev = F.coalesce(F.col("prev_ts"), F.col("prev_last_ts"))
     keys = keys.withColumn("first_gap", F.unix_seconds("ts") - F.unix_seconds(prev))
-    cols = ["serial", "ts", "source_file", "source_pos", "copies", "first_gap"]
-    big = F.col("copies") > F.lit(COPIES_PER_TASK)
-    small = keys.where(~big).select(*cols, F.lit(0).alias("chunk"))
-    n_chunks = F.ceil(F.col("copies") / F.lit(COPIES_PER_TASK)).cast("int")
-    spread = (keys.where(big)
-              .select(*cols, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"))
-              .repartition("serial", "ts", "source_file", "source_pos", "chunk"))
-    chunks = small.unionByName(spread)
-    start = F.col("chunk") * F.lit(COPIES_PER_TASK)
-    size = F.least(F.col("copies") - start, F.lit(COPIES_PER_TASK))
-    rows = chunks.select(
-        "serial", "ts", "source_file", "source_pos", "first_gap", "chunk",
-        F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))).alias("i"))
-    gap = F.when((F.col("chunk") == 0) & (F.col("i") == 0), F.col("first_gap")).otherwise(F.lit(0).cast("long"))
+    rows = expand_copies(keys.select("serial", "ts", "source_file", "source_pos", "copies", "first_gap"))
+    gap = F.when(F.col("copy") == 0, F.col("first_gap")).otherwise(F.lit(0).cast("long"))
     return rows.select("serial", "ts", "source_file", "source_pos", gap.alias("gap_s"))
 
 
@@ -313,9 +297,9 @@ def legacy_hourly_means(readings: DataFrame,
     kept = by_cad.where(F.col("entry_count").cast("double") * F.col("cadence_min")
                         >= F.lit(float(MIN_COMPLETE_MINUTES)))
     agg = kept.groupBy("serial", "hour").agg(
-        *[F.sum("s_" + m).alias("s_" + m) for m in measures],
+        *[merged_sum("s_" + m).alias("s_" + m) for m in measures],
         *[F.sum("c_" + m).alias("c_" + m) for m in measures],
-        F.sum(scaled("cadence_min") * F.col("k")).alias("s_cadence_min"),
+        exact_sum("cadence_min", F.col("k")).alias("s_cadence_min"),
         F.sum("k").alias("c_cadence_min"),
         F.first("entry_count").alias("entry_count"),
         F.first("f").alias("f"),

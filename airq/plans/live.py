@@ -246,8 +246,8 @@ def stratified_reading_sample(spark: SparkSession, root: str,
                               seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """About one percent of every sensor's readings, reproducibly drawn."""
     l0 = level0(spark, root).where(F.col("serial").isNotNull())
-    return sampling.bernoulli_sample(l0, fraction, seed).select(
-        "source_file", "source_pos", "serial", "ts", "pm2_5")
+    return sampling.bernoulli_sample(
+        l0.select("source_file", "source_pos", "serial", "ts", "pm2_5"), fraction, seed)
 
 
 def nearest_place_for_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from airq import schema as S
 from airq.sources.tables import file_base_name
 from airq.functions.parsing import (parse_bool_text, parse_int,
                                     parse_legacy_timestamp, parse_number,
-                                    parse_serial)
+                                    parse_serial, trim_space)
 from airq.functions.stats import gaps_of_sorted, modal_value
 
 # 1-based line numbers of the fixed parts of an export.
@@ -74,8 +74,8 @@ def split_export(files: DataFrame) -> DataFrame:
     df = df.select(
         "*",
         *[_preamble_value(ln, k).alias("pre_" + k) for k in S.EXPORT_PREAMBLE_KEYS],
-        F.transform(F.split(F.coalesce(_line(ln, NAME_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("names"),
-        F.transform(F.split(F.coalesce(_line(ln, UNIT_ROW), F.lit("")), ","), lambda x: F.trim(x)).alias("units"),
+        F.transform(F.split(F.coalesce(_line(ln, NAME_ROW), F.lit("")), ","), lambda x: trim_space(x)).alias("names"),
+        F.transform(F.split(F.coalesce(_line(ln, UNIT_ROW), F.lit("")), ","), lambda x: trim_space(x)).alias("units"),
         F.array_remove(body, F.lit("")).alias("readings"),
     )
     return df
@@ -178,8 +178,8 @@ def export_file_summary(files: DataFrame) -> DataFrame:
     def bad_cells(line: Column) -> Column:
         cells = F.split(line, ",")
         return F.size(F.filter(
-            F.transform(measure_idx, lambda i: F.trim(_cell(cells, i))),
-            lambda c: (c != F.lit("")) & c.try_cast("double").isNull()))
+            F.transform(measure_idx, lambda i: trim_space(_cell(cells, i))),
+            lambda c: ~F.lower(c).isin("", "nan") & parse_number(c).isNull()))
 
     known = F.array(*[F.lit(h) for h in S.EXPORT_HEADER_NAMES])
     return df.select(

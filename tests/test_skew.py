@@ -6,7 +6,7 @@ import datetime as dt
 
 import pandas as pd
 
-from airq.operators import hourly, reports
+from airq.operators import copies, hourly, reports, sampling
 from frames import assert_same_rows
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -39,7 +39,7 @@ def _brute_gaps(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_gaps_with_copy_groups_split_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(hourly, "COPIES_PER_TASK", 7)
+    monkeypatch.setattr(copies, "COPIES_PER_TASK", 7)
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     got = hourly.reading_gaps(df).toPandas()
@@ -60,3 +60,10 @@ def test_coverage_and_lateness_with_copy_groups(spark):
     assert copies * 3 >= len(rows) - 40
     assert late["dup"]["n_timed"] == copies and late["dup"]["n_late"] == copies
     assert late["p2"]["n_out_of_order"] == 4 and late["p1"]["n_out_of_order"] == 0
+
+
+def test_a_copy_group_keeps_its_share_of_a_sample(spark):
+    df = spark.sql("select 1L as serial, 'dup' as source_file, 0L as source_pos from range(30000)")
+    kept = sampling.bernoulli_sample(df, 0.1, seed=3).count()
+    assert abs(kept - 3000) < 4 * (30000 * 0.1 * 0.9) ** 0.5
+    assert kept == sampling.bernoulli_sample(df.repartition(5), 0.1, seed=3).count()
