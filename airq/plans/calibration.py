@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airq.operators import calibration as C, faults, hourly, registry as R
 from airq.plans.common import legacy_readings, level0, level0_timed
+from airq.session import scratch_path
 from airq.sources.tables import read_table
 
 # Leading and trailing white space, Unicode-aware.
@@ -43,8 +44,15 @@ def sensor_vs_reference_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_site_calibration(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares slope and intercept per collocated site, from the sensor/reference pairs."""
-    return C.fit_site_calibration(_pairs(spark, root)[2])
+    """Least-squares slope and intercept per collocated site, from the sensor/reference pairs.
+
+    Sites with a fitted line are also written as a calibration table to the shared folder.
+    """
+    folder = scratch_path(spark, "site-calibration")
+    C.fit_site_calibration(_pairs(spark, root)[2]).write.parquet(f"{folder}/fitted")
+    fitted = spark.read.parquet(f"{folder}/fitted")
+    C.write_calibration_table(fitted, f"{folder}/calibration")
+    return fitted
 
 
 def apply_fitted(hourly_rows: DataFrame, sites: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -104,10 +104,19 @@ def reading_date_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_export_country(spark: SparkSession, root: str) -> DataFrame:
-    """Country per export serial: from the serial lookup, else geocoded."""
+    """Country per export serial: from the serial lookup, else geocoded.
+
+    Geocoded pairs are appended to a copy of the lookup in the shared folder.
+    """
+    folder = scratch_path(spark, "export-countries")
+    lookup = read_table(spark, root, "serial_country")
+    lookup.write.parquet(f"{folder}/serial_country")
     meta = X.export_metadata(export_files(spark, root))
-    return R.resolve_export_country(meta, read_table(spark, root, "serial_country"),
-                                    read_table(spark, root, "gazetteer"))
+    (R.resolve_export_country(meta, lookup, read_table(spark, root, "gazetteer"))
+     .write.parquet(f"{folder}/resolved"))
+    resolved = spark.read.parquet(f"{folder}/resolved")
+    R.extend_serial_lookup(resolved, f"{folder}/serial_country")
+    return resolved
 
 
 def write_legacy_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -18,5 +18,5 @@ def test_matches_reference_sql(spark, duck_cache, folder, name):
     root = scale_dir(folder)
     got = getattr(calibration, name)(spark, root).toPandas()
     want = duck_cache(root).sql(calibration_sql.ORACLES[name]).df()
-    assert len(want) >= 0
+    assert len(want) or folder != "sf0.1"
     assert_same_rows(got, want, tol=1e-7)
