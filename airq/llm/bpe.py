@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS_KEPT = 150_000
+WORDS_KEPT = 300_000
 PAIRS_KEPT = 250_000
 # How byte-level vocabularies split text into words before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -66,7 +66,7 @@ class Vocabulary:
             # Tokens that the merges never leave whole can't be in an encoding.
             if left in whole and right in whole and self._apart(left, right, rank):
                 whole.add(token)
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs = 0
         self._build({b: i for b, i in ids.items() if i in whole})
 
     def _apart(self, left: int, right: int, joined: float = NEVER) -> bool:
@@ -117,11 +117,20 @@ class Vocabulary:
                     last = self._split(step, link, length, last, c)
             state_of[last] = token
         # The tokens that end a state's longest string, longest first, as a linked list.
-        tokens_of: list = [None] * len(step)
+        # Each has the tokens that were tried before it, with whether they fit; -1 is the start.
+        nodes: list = [None] * len(step)
+        nodes[0] = {}, 0, None, None, None
+        self._fitting = []
         for s in sorted(range(1, len(step)), key=length.__getitem__):
-            shorter = tokens_of[link[s]]
-            tokens_of[s] = (state_of[s], length[s], shorter) if s in state_of else shorter
-        self._step, self._link, self._length, self._tokens_of = step, link, length, tokens_of
+            link_node = nodes[link[s]]
+            found = shorter = link_node[3]
+            if s in state_of:
+                self._fitting.append({-1: True})
+                found = state_of[s], length[s], shorter, self._fitting[-1]
+            nodes[s] = {}, length[s], link_node, found, shorter
+        for node, steps in zip(nodes, step):
+            node[0].update((c, nodes[s]) for c, s in steps.items())
+        self._start = nodes[0]
 
     @staticmethod
     def _split(step: list, link: list, length: list, at: int, c: int) -> int:
@@ -139,31 +148,33 @@ class Vocabulary:
             at = link[at]
         return clone
 
+    def _fits(self, before: int, token: int, tried: dict[int, bool]) -> bool:
+        """Whether ``token`` can follow ``before``, remembered in ``tried``."""
+        if self._pairs >= PAIRS_KEPT:
+            self._pairs = 0
+            for known in self._fitting:
+                known.clear()
+                known[-1] = True
+        self._pairs += 1
+        fits = tried[before] = self._apart(before, token)
+        return fits
+
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word."""
-        step, link, length, tokens_of = self._step, self._link, self._length, self._tokens_of
-        pairs = self._pairs
-        last = [-1]
-        back = [0]
-        state = size = end = 0
+        last, back = [-1], [0]
+        steps, longest, link, whole, part = self._start
+        size = end = 0
         for c in word:
             end += 1
-            while c not in step[state]:
-                state = link[state]
-                size = length[state]
-            state = step[state][c]
+            while (node := steps.get(c)) is None:
+                steps, size, link, _, _ = link
+            steps, longest, link, whole, part = node
             size += 1
             # A state's longest string may be longer than what was matched.
-            found, taken, shorter = tokens_of[state if size == length[state] else link[state]]
-            while (before := last[end - taken]) >= 0:
-                fits = pairs.get((before, found))
-                if fits is None:
-                    if len(pairs) >= PAIRS_KEPT:
-                        pairs.clear()
-                    fits = pairs[before, found] = self._apart(before, found)
-                if fits:
-                    break
-                found, taken, shorter = shorter
+            found, taken, shorter, tried = whole if size == longest else part
+            while not (tried[before] if (before := last[end - taken]) in tried
+                       else self._fits(before, found, tried)):
+                found, taken, shorter, tried = shorter
             last.append(found)
             back.append(taken)
         ids = []
@@ -178,24 +189,25 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._words: dict[str, bytes] = {}
-        self._chunks: dict[str, bytes] = {}
+        self._packed = {i: i.to_bytes(4, "little") for i in vocabulary.bytes_of}
+        # Words, and stretches from space to space, which are often a word.
+        self._seen: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        packed = np.array(self.vocabulary.encode_word(word.encode()), "<u4").tobytes()
-        return self._keep(self._words, word, packed)
+        return self._keep(word, b"".join(map(self._packed.__getitem__, self.vocabulary.encode_word(word.encode()))))
 
     def _chunk(self, chunk: str) -> bytes:
-        seen = self._words.get
-        packed = b"".join([seen(w) or self._word(w) for w in SPLIT.findall(chunk)])
-        return self._keep(self._chunks, chunk, packed)
+        words = SPLIT.findall(chunk)
+        if len(words) == 1:
+            return self._word(chunk)
+        seen = self._seen.get
+        return self._keep(chunk, b"".join([seen(w) or self._word(w) for w in words]))
 
-    @staticmethod
-    def _keep(seen: dict[str, bytes], text: str, packed: bytes) -> bytes:
+    def _keep(self, text: str, packed: bytes) -> bytes:
         if len(text) < 64:
-            if len(seen) >= WORDS_KEPT:
-                seen.clear()
-            seen[text] = packed
+            if len(self._seen) >= WORDS_KEPT:
+                self._seen.clear()
+            self._seen[text] = packed
         return packed
 
     def _plain(self, text: str) -> bytes:
@@ -206,7 +218,7 @@ class Encoder:
         else:
             first, *rest = text.split(" ")
             chunks = [first, *[" " + x for x in rest]]
-        seen = self._chunks.get
+        seen = self._seen.get
         return b"".join([seen(c) or self._chunk(c) for c in chunks])
 
     def encode(self, text: str | None) -> bytes:
