@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.functions.air_index import PM10_BREAKPOINTS, PM2_5_BREAKPOINTS, air_index
 from airq.functions.timefns import shift_time, utc_literal
 from airq.operators import approx, hourly, level0 as L0, quality, reports, sampling
 from airq.operators.clusters import colocated_clusters
+from airq.operators.downloads import missing_ranges
 from airq.operators.geo import nearest_place
 from airq.plans.common import level0, level0_timed, telemetry
 from airq.session import scratch_path
@@ -67,6 +69,14 @@ def level0_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     return hourly.hourly_means(level0_timed(spark, root))
 
 
+def hourly_aqi_from_means(spark: SparkSession, root: str) -> DataFrame:
+    """Index values of the hourly means, beside the averages of the index that devices report."""
+    return level0_hourly_means(spark, root).select(
+        "serial", "hour", "pm2_5", "pm10",
+        air_index("pm2_5", PM2_5_BREAKPOINTS, 1).alias("pm2_5_index"),
+        air_index("pm10", PM10_BREAKPOINTS, 0).alias("pm10_index"), "pm2_5_aqi", "pm10_aqi")
+
+
 def hourly_means_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means split by reported position and flags within complete hours."""
     return hourly.hourly_means_by_site(level0_timed(spark, root))
@@ -121,6 +131,11 @@ def slice_readings(spark: SparkSession, root: str) -> DataFrame:
     return out.select("source_file", "source_pos", "device_id", "serial", "ts", "pm2_5")
 
 
+def missing_download_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of days for which no reading of a listed device has landed."""
+    return missing_ranges(level0(spark, root), read_table(spark, root, "device_docs"))
+
+
 def registered_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings of registered devices, labelled with short name and owner."""
     reg = read_table(spark, root, "registry").select(
@@ -273,11 +288,11 @@ def per_device_extract_rows(l0: DataFrame) -> DataFrame:
 def write_per_device_extracts(l0: DataFrame, path: str) -> str:
     """Write one extract per (device, UTC day), replacing only the days written.
 
-    Rows are clustered by (device, day) before the write so each extract is
-    written by one task; partitions not present in ``l0`` are left as they were.
+    Rows are clustered by (device, day) before the write, so an extract has few files;
+    a very large one is split. Partitions not present in ``l0`` are left as they were.
     """
     rows = per_device_extract_rows(l0)
-    return overwrite_partitions(rows.repartition("device_id", "day"), path, ["device_id", "day"])
+    return overwrite_partitions(rows.hint("rebalance", "device_id", "day"), path, ["device_id", "day"])
 
 
 def read_extract_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airq.operators import registry as R
 from airq.operators.geo import nearest_place
+from airq.operators.listing_history import device_history, keep_snapshots, read_snapshots
+from airq.session import scratch_path
 from airq.sources.tables import read_table
 
 
@@ -52,6 +54,13 @@ def registry_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return R.registry_drift(read_table(spark, root, "registry"), _docs(spark, root))
 
 
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Keep all listing snapshots, dated, and show each device's renames, moves and owners."""
+    listings = read_table(spark, root, "listing_snapshots")
+    path = keep_snapshots(listings, scratch_path(spark, "listing-history"))
+    return device_history(read_snapshots(spark, path, listings))
+
+
 def shared_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices listed under several accounts, the registering owner, disagreements."""
     return R.shared_devices(_docs(spark, root))

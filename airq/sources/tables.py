@@ -24,7 +24,7 @@ def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
     """``<root>/<name>.parquet`` when it exists, else ``<root>/<name>``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if spark is not None and "://" in root:
+    if spark is not None:
         from airq.sources.sinks import path_exists
         return candidate if path_exists(spark, candidate) else f"{root}/{name}"
     if os.path.exists(candidate):
