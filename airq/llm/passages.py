@@ -7,6 +7,9 @@ smaller key. Three steps find all of them without comparing every text with ever
    hash. Equal passages choose equal bytes at equal places, so only texts around the same
    16 bytes can share a passage. Neighbouring passages mostly choose the same bytes and
    are filed together. Where a whole such stretch repeats, its hash tells.
+   Bytes that a sample shows in very many documents are chosen only by passages that have
+   no others. So the many different surroundings of a common line are filed under bytes of
+   their own, and its inside, which has few forms, is first thinned out in several tasks.
 2. Stretches that share their 16 bytes but not everything, mostly at the edges of copied
    text, are cut from the documents and dealt to shards.
 3. Each shard sorts its stretches into a suffix array; common prefixes of neighbours show
@@ -32,21 +35,60 @@ LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 4 << 20
 ARRAY_BYTES = 4 << 20
+# A string in this many documents is common; the sample then shows it about SEEN times.
+COMMON_DOCS = 50_000
+SEEN = 12
+SAMPLE_DOCS = 512
+SPREAD = 32
 _FILED = np.dtype([("gram", "<u8"), ("stretch", "<u8"), ("key", "<i8"), ("tag", "<i4"), ("start", "<i4"),
                    ("count", "<i4")])
 _FOUND = "key long, tag int, start int, end int, gram long"
 
 
-def filed_passages(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of passages that choose the same 16 bytes: the bytes' hash, the first
-    passage's start and the number of passages."""
+def gram_hashes(text: bytes) -> np.ndarray:
+    """A hash below 2^63 of the 16 bytes at each place."""
     grams = len(text) - GRAM + 1
     words = np.ndarray((grams + 8,), "<u8", text, 0, (1,)) if grams > 0 else np.empty(8, "<u8")
     with np.errstate(over="ignore"):
-        least = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-        least ^= least >> np.uint64(29)
-        least *= np.uint64(0xBF58476D1CE4E5B9)
-        least ^= least >> np.uint64(32)
+        hashes = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+        hashes ^= hashes >> np.uint64(29)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+    hashes >>= np.uint64(1)
+    return hashes
+
+
+def common_table(hashes: np.ndarray) -> np.ndarray | None:
+    """Marks at the low bits of common strings' hashes; a few others share their places."""
+    if not len(hashes):
+        return None
+    table = np.zeros(1 << max(16, int(len(hashes) * 16 - 1).bit_length()), bool)
+    table[hashes & np.uint64(len(table) - 1)] = True
+    return table
+
+
+def _common_grams(rows: DataFrame, n_docs: int) -> np.ndarray | None:
+    """The table of strings that are in about ``COMMON_DOCS`` documents or more; in small
+    inputs, in a few hundredths of them."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(gram_hashes(text)).view(np.int64))], ["gram"])
+
+    share = min(1.0, max(SEEN / COMMON_DOCS, SAMPLE_DOCS / max(n_docs, 1)))
+    seen = (rows.select("text").sample(share, 7).mapInArrow(work, "gram long")
+            .groupBy("gram").count().where(F.col("count") >= SEEN).select("gram").toArrow())
+    return common_table(seen.column("gram").to_numpy().view(np.uint64))
+
+
+def filed_passages(text: bytes, length: int = LENGTH,
+                   common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of passages that choose the same 16 bytes: the bytes' hash, the first
+    passage's start and the number of passages. The hash's top bit is set if all strings
+    of the passages are marked in ``common``."""
+    least = gram_hashes(text)
+    if common is not None:
+        least |= common[least & np.uint64(len(common) - 1)].astype(np.uint64) << np.uint64(63)
     window, step = length - GRAM + 1, 1
     if len(least) < window:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -64,19 +106,31 @@ def filed_passages(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.nd
             np.minimum(np.repeat(counts, parts) - nth * window, window))
 
 
-def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Iterator[pa.RecordBatch]:
+def _place(rows: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each stretch. Those of a common string go to several, by key; their
+    buckets are below zero."""
+    place = (rows["gram"] % np.uint64(buckets)).astype(np.int64)
+    some = np.flatnonzero(rows["gram"] >> np.uint64(63))
+    with np.errstate(over="ignore"):
+        turn = (rows["key"][some].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
+    place[some] = -1 - (place[some] + (turn % np.uint64(SPREAD)).astype(np.int64)) % buckets
+    return place
+
+
+def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int,
+          common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """One row per bucket and batch, with its stretches packed by column."""
     for batch in batches:
         parts = []
         for key, tag, text in zip(*[c.to_pylist() for c in batch.columns]):
-            grams, starts, counts = filed_passages(text, length)
+            grams, starts, counts = filed_passages(text, length, common)
             rows = np.empty(len(grams), _FILED)
             rows["gram"], rows["key"], rows["tag"], rows["start"], rows["count"] = grams, key, tag, starts, counts
             rows["stretch"] = [xxhash.xxh64_intdigest(text[s:e]) for s, e in
                                zip(starts.tolist(), (starts + counts + length - 1).tolist())]
             parts.append(rows)
         rows = np.concatenate(parts) if parts else np.empty(0, _FILED)
-        place = rows["gram"] % np.uint64(buckets)
+        place = _place(rows, buckets)
         order = np.argsort(place, kind="stable")
         rows, place = rows[order], place[order]
         cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(rows) else []
@@ -112,7 +166,11 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _compare(table: pa.Table, length: int) -> pa.Table:
-    """Repeated stretches of a bucket (``gram`` null) and those to look into."""
+    """Repeated stretches of a bucket (``gram`` null) and those to look into.
+
+    A bucket below zero has only some of a common string's stretches. What repeats here is
+    repeated for certain; the first of each kind still has to meet those of other buckets.
+    """
     rows = np.concatenate([_unpack(x.as_py()) for x in table.column("data")])
     rows = rows[np.lexsort((rows["key"], rows["stretch"], rows["gram"]))]
     gram, stretch, key = rows["gram"], rows["stretch"], rows["key"]
@@ -125,7 +183,7 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     size = np.diff(np.append(group, len(rows)))
     differ = np.repeat((np.add.reduceat(new.astype(np.int64), group) > 1)
                        & (np.minimum.reduceat(key, group) != np.maximum.reduceat(key, group)), size)
-    keep = repeated | differ
+    keep = repeated | differ | (table.column("bucket")[0].as_py() < 0)
     rows, repeated = rows[keep], repeated[keep]
     return pa.table({
         "key": rows["key"], "tag": rows["tag"], "start": rows["start"],
@@ -255,9 +313,11 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.hash(text).alias("tag"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    found = (rows.where("key is not null").mapInArrow(lambda b: _file(b, buckets, length), "bucket int, data binary")
+    size, n_docs = rows.agg(F.sum(F.octet_length("text")), F.count("key")).first()
+    buckets = (size or 0) // BUCKET_BYTES + 1
+    common = _common_grams(rows.where("key is not null"), n_docs)
+    found = (rows.where("key is not null")
+             .mapInArrow(lambda b: _file(b, buckets, length, common), "bucket int, data binary")
              .groupBy("bucket").applyInArrow(lambda t: _compare(t, length), _FOUND).checkpoint())
     # Both joins below read one shuffle of the texts.
     placed = rows.where("key is not null").repartition("key", "tag")

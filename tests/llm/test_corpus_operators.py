@@ -112,6 +112,32 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[1]["n_spans"] == 1 and len(got[8]["kept"]) == 0 and len(got) == len(texts)
 
 
+def test_a_common_line_in_different_surroundings_is_not_one_group(spark):
+    rng = random.Random(3)
+    line = "All rights reserved. No part of this page may be copied without our leave."
+    texts = ["".join(rng.choices("abcdefgh ", k=90)) + line + "".join(rng.choices("abcdefgh ", k=90))
+             for _ in range(400)]
+    rows = docs(spark, texts).select(F.col("text").cast("binary").alias("text"))
+
+    def largest(common):
+        forms: dict[int, set[bytes]] = {}
+        for text in map(str.encode, texts):
+            for gram, start, count in zip(*passages.filed_passages(text, 50, common)):
+                forms.setdefault(int(gram), set()).add(text[start:start + count + 49])
+        return max(map(len, forms.values()))
+
+    assert largest(None) > 200 and largest(passages._common_grams(rows, len(texts))) < 100
+    least: dict[str, int] = {}
+    for n, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            least.setdefault(text[i:i + 50], n)
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in
+           passages.remove_repeats(docs(spark, texts), "doc_id", "text").collect()}
+    for n, text in enumerate(texts):
+        gone = {j for i in range(len(text) - 49) if least[text[i:i + 50]] < n for j in range(i, i + 50)}
+        assert got[n] == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_the_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], url_filters.RULE_SCHEMA)
     urls = ["http://b.A.org/xy?z", "http://aa.org/xy", "http://a.org", None, "a.org/x", "http://a.org/x"]
