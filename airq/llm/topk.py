@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +25,27 @@ EXACT = float(1 << 53)
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Rows ``id``, ``vector`` packed into blocks of one dimension: ``ids``, ``width``, ``data``."""
+    """Rows ``id``, ``vector`` packed into blocks of one dimension: ``ids``, ``width``, ``data``.
+
+    A block has each row once, so copies can't take the places of other candidates.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[int, np.ndarray]]] = {}
+        held: dict[int, dict[tuple[int, bytes], None]] = {}
 
         def packed(width: int) -> pa.RecordBatch:
             ids, vectors = zip(*held.pop(width))
             return pa.RecordBatch.from_arrays([
                 pa.array([np.array(ids, np.int64).tobytes()], pa.binary()),
                 pa.array([width], pa.int32()),
-                pa.array([np.stack(vectors).astype("<f8").tobytes()], pa.binary())],
+                pa.array([b"".join(vectors)], pa.binary())],
                 ["ids", "width", "data"])
 
         for batch in batches:
-            flat = batch.column(1).flatten().to_numpy()
+            flat = batch.column(1).flatten().to_numpy().astype("<f8")
             ends = np.cumsum([len(x) for x in batch.column(1)])
             for i, vector in zip(batch.column(0).to_pylist(), np.split(flat, ends[:-1])):
-                rows_of = held.setdefault(len(vector), [])
-                rows_of.append((i, vector))
+                rows_of = held.setdefault(len(vector), {})
+                rows_of[i, vector.tobytes()] = None
                 if len(rows_of) == size:
                     yield packed(len(vector))
         for width in list(held):
@@ -83,6 +87,8 @@ def _answers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
             query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
             queries = np.frombuffer(query_data, "<f8").reshape(len(query_ids), width)
             vectors = np.frombuffer(data, "<f8").reshape(len(ids), width)
+            # Rows of one id and score are the same row only if their vectors are.
+            prints = [xxhash.xxh3_128_digest(v) for v in vectors]
             largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(width, 1)
             if largest >= EXACT:  # beyond whole numbers in doubles: Python's integers
                 queries, vectors = (np.vectorize(int, otypes=[object])(x) for x in (queries, vectors))
@@ -95,12 +101,13 @@ def _answers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
                 for query_id, query, shares in zip(query_ids[at:at + 64], some, lists):
                     found = best_of_block(query, vectors, shares, ids == query_id, k)
                     scores = shares[:, found].sum(axis=0)
-                    best = sorted(zip((-scores).tolist(), ids[found].tolist()))[:k]
-                    out += [(int(query_id), i, min(max(int(-s), -(1 << 63)), (1 << 63) - 1))
-                            for s, i in best]
+                    best = sorted(zip((-scores).tolist(), ids[found].tolist(), found.tolist()))[:k]
+                    out += [(int(query_id), i, min(max(int(-s), -(1 << 63)), (1 << 63) - 1), prints[place])
+                            for s, i, place in best]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                                 ["query_id", "id", "score"])
+                *numbers, marks = zip(*out)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers),
+                                                  pa.array(marks, pa.binary())], ["query_id", "id", "score", "print"])
 
 
 def top_products(vectors: DataFrame, key: str, vector: str, is_query, k: int = 5,
@@ -126,7 +133,7 @@ def top_products(vectors: DataFrame, key: str, vector: str, is_query, k: int = 5
     queries = (_blocks(asked, QUERY_ROWS).toDF("query_ids", "width", "query_data")
                .join(lanes, "width").drop("width"))
     found = (queries.join(blocks, "lane").select("query_ids", "ids", "width", "query_data", "data")
-             .mapInArrow(lambda batches: _answers(batches, k), "query_id long, id long, score long")
+             .mapInArrow(lambda batches: _answers(batches, k), "query_id long, id long, score long, print binary")
              .distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -87,6 +87,13 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_copies_of_a_candidate_take_one_place(spark):
+    rows = ([(0, [1.0])] + [(1, [9.0])] * 10 + [(i, [10.0 - i]) for i in range(2, 8)] + [(3, [6.0]), (3, [7.0])])
+    got = topk.top_products(spark.createDataFrame(rows, "id long, vector array<double>").coalesce(1),
+                            "id", "vector", F.col("id") == 0, scale=1).orderBy("rank").collect()
+    assert [(r["id"], r["score"]) for r in got] == [(1, 9), (2, 8), (3, 7), (3, 6), (4, 6)]
+
+
 def test_repeated_spans_equal_brute_force_in_one_array_or_many():
     random.seed(5)
     for _ in range(100):
