@@ -175,6 +175,14 @@ def test_benchmark_windows_are_counted_by_word(spark):
     assert len(got) == len(texts)
 
 
+def test_words_of_a_window_in_another_order_are_near(spark):
+    items = spark.createDataFrame([(7, "red green blue")], "item_id long, text string")
+    texts = ["one blue red green two", "red green blue", "red green", "red one two three four blue green"]
+    found = {near: {(r["doc"], r["kind"]) for r in decontamination.passage_matches(
+        docs(spark, texts), "doc_id", "text", items, "item_id", "text", 3, near).collect()} for near in (False, True)}
+    assert found == {False: {(1, "phrase")}, True: {(0, "near"), (1, "phrase")}}
+
+
 def test_trie_join_links_all_close_fingerprints():
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(20)]
