@@ -84,14 +84,23 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = further
 
 
+def _changes(labels: np.ndarray) -> np.ndarray:
+    """How often the label has changed up to each position."""
+    return np.cumsum(np.diff(labels, prepend=labels[:1]) != 0)
+
+
 def trie_links(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
     """Component roots, as positions, of sorted fingerprints within each group.
 
     A trie node is a range of positions with common leading bits. Pairs of nodes are
     walked depth first in blocks, so memory stays bounded however many pairs a dense
-    group has; pairs that are one component already are dropped.
+    group has; pairs of nodes that are one component already are dropped. Neighbours are
+    linked first, which makes most of a dense group one component before the walk.
     """
     labels = np.arange(len(prints))
+    close = np.flatnonzero((groups[1:] == groups[:-1]) & (np.bitwise_count(prints[1:] ^ prints[:-1]) <= max_bits))
+    _merge(labels, close, close + 1)
+    changes = _changes(labels)
     first = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))
     after = np.append(first[1:], len(prints))
     many = after - first > 1
@@ -104,10 +113,15 @@ def trie_links(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
             half = pairs.shape[1] // 2
             stack += [(bit, pairs[:, half:]), (bit, pairs[:, :half])]
             continue
+        joined = ((changes[pairs[0]] == changes[pairs[1] - 1]) & (changes[pairs[2]] == changes[pairs[3] - 1])
+                  & (labels[pairs[0]] == labels[pairs[2]]))
+        pairs = pairs[:, ~joined]
         single = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         a, b = pairs[0][single], pairs[2][single]
         near = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
-        _merge(labels, a[near], b[near])
+        if near.any():
+            _merge(labels, a[near], b[near])
+            changes = _changes(labels)
         pairs = pairs[:, ~single]
         if not pairs.shape[1] or bit < 0:
             continue

@@ -198,6 +198,19 @@ def test_trie_join_links_all_close_fingerprints():
     assert roots.tolist() == want
 
 
+def test_a_dense_group_is_linked_without_all_its_pairs(monkeypatch):
+    prints = np.array(sorted({1 << i | 1 << j for i in range(64) for j in range(i)}), np.uint64)
+    links, merge = [], simhash._merge
+
+    def counted(labels, a, b):
+        links.append(len(a))
+        merge(labels, a, b)
+
+    monkeypatch.setattr(simhash, "_merge", counted)
+    assert not simhash.trie_links(np.zeros(len(prints), int), prints, 4).any()
+    assert sum(links) < 2 * len(prints)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs(spark, ODD), "doc_id", "text").collect()}
     assert [got[i]["component_id"] for i in (0, 1, 2)] == [0, 0, 0] and got[0]["fingerprint"] == "0" * 16
