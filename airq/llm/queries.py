@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import bpe, decontamination, passages, pii, sharding, simhash, topk, toxicity, url_filters
+from airq.llm import (bpe, collocations, decontamination, passages, pii, quality_rules, sharding, simhash,
+                      token_alignment, topk, toxicity, url_filters)
 from airq.sources.tables import read_table
 
 SHARDS = 16
@@ -89,3 +90,24 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that earlier documents have."""
     left = passages.remove_repeats(read_table(spark, root, "documents"), "doc_id", "text")
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_quality(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it passes them."""
+    entries = quality_rules.ledger(read_table(spark, root, "documents"), "doc_id", "text")
+    return entries.select(F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                          "n_repeat_words", (~quality_rules.passes("base")).alias("base_failed"),
+                          quality_rules.passes("web-1").alias("kept"), "failed")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its pairs are."""
+    found = token_alignment.align_tokens(read_table(spark, root, "documents"), "doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select(F.col("doc").alias("doc_id"), *token_alignment.COUNTS, "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of two or three words that stand together more often than by chance, by language."""
+    return collocations.collocations(read_table(spark, root, "documents"), "text", "lang")

@@ -1,7 +1,12 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions and batch helpers shared by the text operators."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +30,17 @@ def words(text: Column) -> Column:
     """
     parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.array_remove(parts, "")
+
+
+def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Start and length of stretches of a text column that hold about ``most`` bytes each.
+
+    A longer text is a stretch of its own.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield start, end - start
+        start = end
