@@ -14,6 +14,7 @@ handles links one by one outside the block they are from.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -23,18 +24,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from airq.llm.bpe import byte_alphabet, read_vocabulary
+from airq.llm.bpe import SPLIT, byte_alphabet, read_vocabulary
 from airq.llm.text import slices
 from airq.session import scratch_path
 
-BLOCK_BYTES = 8 << 20
-CHUNKS_KEPT = 400_000
+BLOCK_BYTES = 4 << 20
+STRETCHES_KEPT = 150_000
 # No token of either vocabulary reaches across a single space between two words.
 GAP = re.compile(r"(?<=\S)(?= \S)")
 UNEVEN = re.compile(r"\s\s|\s\Z|\A\s")
@@ -53,15 +54,17 @@ class Aligner:
     """
 
     def __init__(self, spec: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.a = tokenizers.Tokenizer.from_str(spec)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        file = json.loads(spec)
         letters = byte_alphabet()
-        tokens = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = [bytes(letters[c] for c in tokens.get(i, "")) for i in range(max(tokens) + 1)]
+        added = {t["content"] for t in file.get("added_tokens", ())}
+        ids = {bytes(letters[c] for c in t): i for t, i in file["model"]["vocab"].items() if t not in added}
+        made = [ids[bytes(letters[c] for part in (m.split(" ") if isinstance(m, str) else m) for c in part)]
+                for m in file["model"]["merges"]]
+        if made != sorted(made):
+            raise ValueError("the ids of the byte-level vocabulary must be in the order of its merges")
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT.pattern, mergeable_ranks=ids, special_tokens={})
+        self.a_bytes = {i: token for token, i in ids.items()}
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
@@ -87,14 +90,14 @@ class Aligner:
 
     def learn(self, parts: list[str]) -> None:
         """Encode and align stretches that have no number yet."""
-        encoded = self.a.encode_batch_fast(parts, add_special_tokens=False)
         pieces = self.b.encode([p[1:] for p in parts], num_threads=1)
-        for part, a, b in zip(parts, encoded, pieces):
+        for part, b in zip(parts, pieces):
             self.number[part] = len(self.groups)
-            groups = self._align(part.encode(), a.ids, b)
+            a = self.a.encode_ordinary(part)
+            groups = self._align(part.encode(), a, b)
             self.groups.append(None if groups is None else ";".join(groups))
             links = len(self.links) - self.ends[-1]
-            for name, n in zip(COUNTS, (len(a.ids), len(b), len(groups), links) if groups else (0, 0, 0, 0)):
+            for name, n in zip(COUNTS, (len(a), len(b), len(groups), links) if groups else (0, 0, 0, 0)):
                 self.counts[name].append(n)
             self.ends.append(len(self.links))
 
@@ -199,7 +202,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.
 
     for batch in batches:
         schema = schema or pa.schema([("doc", batch.column(0).type), *FIELDS.items()])
-        for start, length in slices(batch.column(1), BLOCK_BYTES // 4):
+        for start, length in slices(batch.column(1), BLOCK_BYTES // 2):
             part = batch.slice(start, length)
             texts = part.column(1).to_pylist()
             new = aligner.align(texts)
@@ -215,7 +218,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.
                 if columns := _postings(aligner, found):
                     yield rows(columns)
                 block, size, found = block + 1, 0, []
-                if len(aligner.number) > CHUNKS_KEPT:
+                if len(aligner.number) > STRETCHES_KEPT:
                     aligner.clear()
     if columns := _postings(aligner, found):
         yield rows(columns)
