@@ -102,10 +102,10 @@ def judged_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two vocabularies line up in each document, and how usual its pairs are."""
-    found = token_alignment.align_tokens(read_table(spark, root, "documents"), "doc_id", "text")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = token_alignment.align_tokens(read_table(spark, root, "documents"), "doc_id", "text", groups=digest)
     return found.select(F.col("doc").alias("doc_id"), *token_alignment.COUNTS, "n_best", "count_sum",
-                        digest.alias("groups_sha256"))
+                        F.col("groups").alias("groups_sha256"))
 
 
 def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:

@@ -20,13 +20,14 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -35,7 +36,7 @@ from airq.llm.text import slices
 from airq.session import scratch_path
 
 BLOCK_BYTES = 4 << 20
-STRETCHES_KEPT = 150_000
+STRETCHES_KEPT = 300_000
 # No token of either vocabulary reaches across a single space between two words.
 GAP = re.compile(r"(?<=\S)(?= \S)")
 UNEVEN = re.compile(r"\s\s|\s\Z|\A\s")
@@ -47,11 +48,36 @@ FIELDS = {"block": pa.int64(), "place": pa.int32(), **dict.fromkeys(COUNTS, pa.i
           "a": pa.int32(), "b": pa.int32(), "docs": pa.int64(), "bitmap": pa.binary()}
 
 
-class Aligner:
-    """Splits texts with both vocabularies and remembers stretches it has seen.
+class Stretches:
+    """Ids of one vocabulary for numbered stretches of text, one after the other."""
 
-    A stretch has a number, under which its ids, counts and links are kept.
-    """
+    def __init__(self):
+        self.ids, self.ends = array("q"), array("q", [0])
+
+    def add(self, ids: list[int]) -> None:
+        """Note the ids of the next stretch."""
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these stretches in a row, and how many each has."""
+        ends = np.array(self.ends)
+        n = ends[numbers + 1] - ends[numbers]
+        at = np.arange(n.sum()) + np.repeat(ends[numbers + 1] - np.cumsum(n), n)
+        return np.array(self.ids)[at], n
+
+
+class Aligned(NamedTuple):
+    """Some texts' numbers of tokens, groups and links, groups as text, and all links."""
+
+    counts: dict[str, np.ndarray]
+    groups: list[str]
+    link_text: np.ndarray
+    link_pair: np.ndarray
+
+
+class Aligner:
+    """Encodes texts with both vocabularies and remembers stretches it has seen."""
 
     def __init__(self, spec: str, model: bytes):
         file = json.loads(spec)
@@ -63,24 +89,24 @@ class Aligner:
         if made != sorted(made):
             raise ValueError("the ids of the byte-level vocabulary must be in the order of its merges")
         self.a = tiktoken.Encoding("bytes", pat_str=SPLIT.pattern, mergeable_ranks=ids, special_tokens={})
-        self.a_bytes = {i: token for token, i in ids.items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_size = np.zeros(max(ids.values()) + 1, np.int64)
+        self.a_size[list(ids.values())] = [len(token) for token in ids]
+        self.b_size = np.array([len(token) for token in self.b_bytes])
+        # Every id with what can follow it in the list of groups.
+        self.listed = [f"{i}{end}" for i in range(max(len(self.a_size), len(pieces))) for end in ",|;"]
         # Some vocabularies have pieces of several words; texts then stay whole.
         self.apart = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.clear()
+        self._clear()
 
-    def clear(self) -> None:
-        """Forget all stretches."""
+    def _clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.counts = {name: array("q") for name in COUNTS}
-        self.links = array("q")
-        self.ends = array("q", [0])
+        self.left, self.right = Stretches(), Stretches()
 
-    def stretches(self, text: str) -> list[str]:
+    def _stretches(self, text: str) -> list[str]:
         """The parts of " " + ``text`` that can be encoded on their own."""
         if not self.apart:
             return [" " + text]
@@ -88,50 +114,56 @@ class Aligner:
             return GAP.split(" " + text)
         return [" " + word for word in text.split(" ")]
 
-    def learn(self, parts: list[str]) -> None:
-        """Encode and align stretches that have no number yet."""
-        pieces = self.b.encode([p[1:] for p in parts], num_threads=1)
-        for part, b in zip(parts, pieces):
-            self.number[part] = len(self.groups)
-            a = self.a.encode_ordinary(part)
-            groups = self._align(part.encode(), a, b)
-            self.groups.append(None if groups is None else ";".join(groups))
-            links = len(self.links) - self.ends[-1]
-            for name, n in zip(COUNTS, (len(a), len(b), len(groups), links) if groups else (0, 0, 0, 0)):
-                self.counts[name].append(n)
-            self.ends.append(len(self.links))
-
-    def _align(self, raw: bytes, a: list[int], b: list[int]) -> list[str] | None:
-        """Groups of a stretch, whose links are noted; None if its tokens don't give it back."""
-        left, right = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(left) != raw or b"".join(right) != raw:
-            return None
-        groups: list[str] = []
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(left[0]), len(right[0])
-        while True:
-            self.links.append(a[i] << 16 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i += step_a
-            j += step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                if i == len(a):
-                    return groups
-                first_i, first_j = i, j
-            if step_a:
-                end_a += len(left[i])
-            if step_b:
-                end_b += len(right[j])
-
-    def align(self, texts: list[str | None]) -> list[list[int]]:
-        """Numbers of each text's stretches; none for a text that either vocabulary changes."""
-        split = [self.stretches(t) if t else [] for t in texts]
-        new = {p for parts in split for p in parts if p not in self.number}
-        if new:
-            self.learn(sorted(new))
-        found = [[self.number[p] for p in parts] for parts in split]
-        return [[] if any(self.groups[p] is None for p in parts) else parts for parts in found]
+    def _learn(self, parts: list[str]) -> None:
+        """Number and encode stretches; -1 stands for those that the tokens don't give back."""
+        for part, pieces in zip(parts, self.b.encode([p[1:] for p in parts], num_threads=1)):
+            if b"".join([self.b_bytes[i] for i in pieces]) == part.encode():
+                self.number[part] = len(self.left.ends) - 1
+                self.left.add(self.a.encode_ordinary(part))
+                self.right.add(pieces)
+            else:
+                self.number[part] = -1
+
+    def align(self, texts: list[str | None]) -> Aligned:
+        """Tokens, groups and links of texts; none where a token list doesn't give the text back."""
+        if len(self.number) > STRETCHES_KEPT:
+            self._clear()
+        split = [self._stretches(t) if t else [] for t in texts]
+        self._learn(sorted({p for parts in split for p in parts if p not in self.number}))
+        numbers = [[self.number[p] for p in parts] for parts in split]
+        numbers = [[] if -1 in parts else parts for parts in numbers]
+        text_of = np.repeat(np.arange(len(texts)), [len(parts) for parts in numbers])
+        flat = np.fromiter((n for parts in numbers for n in parts), np.int64)
+        a, n_a = self.left.of(flat)
+        b, n_b = self.right.of(flat)
+        text_a, text_b = np.repeat(text_of, n_a), np.repeat(text_of, n_b)
+        # Mark in all texts' bytes where tokens of each end. A link is a stretch between two
+        # marks, and a group one between two places where both end.
+        end_a, end_b = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        marks = np.zeros(end_a[-1] + 1 if len(a) else 0, np.uint8)
+        marks[end_a] |= 1
+        marks[end_b] |= 2
+        ends = marks[marks > 0].astype(np.int64)
+        i, j = np.cumsum(ends & 1) - (ends & 1), np.cumsum(ends >> 1) - (ends >> 1)
+        both = ends == 3
+        counts = {"n_a": text_a, "n_b": text_b, "n_groups": text_a[i[both]], "n_links": text_a[i]}
+        return Aligned({k: np.bincount(v, minlength=len(texts)) for k, v in counts.items()},
+                       self._listed(a, b, i[both], j[both], np.bincount(np.concatenate([text_a, text_b]),
+                                                                        minlength=len(texts))),
+                       text_a[i], a[i] << 16 | b[j])
+
+    def _listed(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray,
+                sizes: np.ndarray) -> list[str]:
+        """Groups as text, from the place of each group's last tokens and each text's number of tokens."""
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        entries = np.empty(len(a) + len(b), np.int64)
+        follows_a, follows_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        follows_a[last_a], follows_b[last_b] = 1, 2
+        entries[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = a * 3 + follows_a
+        entries[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = b * 3 + follows_b
+        ends = np.cumsum(sizes)
+        listed = self.listed.__getitem__
+        return ["".join(map(listed, entries[end - size:end].tolist()))[:-1] for end, size in zip(ends, sizes)]
 
 
 @lru_cache(maxsize=1)
@@ -147,6 +179,8 @@ def pair_bitmaps(pairs: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     bytes of all as :data:`PLANE_BYTE`.
     """
     held, times = np.unique(pairs << 16 | docs, return_counts=True)
+    if not len(held):
+        return held, held, held, np.empty(0, PLANE_BYTE)
     planes = [np.flatnonzero(times >> k & 1) for k in range(int(times.max()).bit_length())]
     key = np.concatenate([(held[rows] >> 16 << 24) | k << 16 | (held[rows] & 0xFFFF) for k, rows in enumerate(planes)])
     key.sort()
@@ -170,16 +204,11 @@ def links_in(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, cells["at"][row].astype(np.int64) * 8 + bit, np.int64(1) << cells["plane"][row].astype(np.int64)
 
 
-def _postings(aligner: Aligner, found: list[list[int]]) -> dict | None:
-    """Columns of a block's pairs, from the stretches of its documents."""
-    parts = np.fromiter((p for ps in found for p in ps), np.int64)
-    if not len(parts):
-        return None
-    doc = np.repeat(np.arange(len(found)), [len(ps) for ps in found])
-    ends = np.array(aligner.ends)
-    n = ends[parts + 1] - ends[parts]
-    at = np.arange(n.sum()) + np.repeat(ends[parts + 1] - np.cumsum(n), n)
-    pairs, docs, until, cells = pair_bitmaps(np.array(aligner.links)[at], np.repeat(doc, n))
+def _postings(found: list[Aligned]) -> dict:
+    """Columns of a block's pairs, from the links of its texts."""
+    first = np.cumsum([0] + [len(part.groups) for part in found])
+    pairs, docs, until, cells = pair_bitmaps(np.concatenate([part.link_pair for part in found]),
+                                             np.concatenate([part.link_text + n for part, n in zip(found, first)]))
     offsets = np.concatenate([[0], until * PLANE_BYTE.itemsize]).astype(np.int32)
     bitmap = pa.Array.from_buffers(pa.binary(), len(pairs),
                                    [None, pa.py_buffer(offsets), pa.py_buffer(cells.tobytes())])
@@ -188,8 +217,8 @@ def _postings(aligner: Aligner, found: list[list[int]]) -> dict | None:
 
 def _blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
     """Rows of documents, and rows of pairs whenever a block is full."""
-    block, size = TaskContext.get().partitionId() << 32, 0
-    found: list[list[int]] = []
+    block, size, docs = TaskContext.get().partitionId() << 32, 0, 0
+    found: list[Aligned] = []
     schema = None
 
     def rows(columns: dict) -> pa.RecordBatch:
@@ -206,22 +235,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.
             part = batch.slice(start, length)
             texts = part.column(1).to_pylist()
             new = aligner.align(texts)
-            doc = np.repeat(np.arange(length), [len(ps) for ps in new])
-            parts = np.fromiter((p for ps in new for p in ps), np.int64)
-            yield rows({"doc": part.column(0), "place": np.arange(len(found), len(found) + length),
-                        **{k: np.bincount(doc, np.array(v)[parts], length).astype(np.int64)
-                           for k, v in aligner.counts.items()},
-                        "groups": [";".join([aligner.groups[p] for p in ps]) for ps in new]})
-            found += new
+            yield rows({"doc": part.column(0), "place": np.arange(docs, docs + length), **new.counts,
+                        "groups": new.groups})
+            found.append(new._replace(groups=[None] * length))
+            docs += length
             size += sum(map(len, filter(None, texts)))
-            if size >= BLOCK_BYTES or len(found) > 50_000:
-                if columns := _postings(aligner, found):
-                    yield rows(columns)
-                block, size, found = block + 1, 0, []
-                if len(aligner.number) > STRETCHES_KEPT:
-                    aligner.clear()
-    if columns := _postings(aligner, found):
-        yield rows(columns)
+            if size >= BLOCK_BYTES or docs > 50_000:
+                yield rows(_postings(found))
+                block, size, docs, found = block + 1, 0, 0, []
+    if found:
+        yield rows(_postings(found))
 
 
 def _returned(block: pa.Table) -> pa.Table:
@@ -238,10 +261,11 @@ def _returned(block: pa.Table) -> pa.Table:
 
 
 def align_tokens(docs: DataFrame, key: str, text: str, vocabulary: str | None = None,
-                 model: bytes | None = None) -> DataFrame:
+                 model: bytes | None = None, groups: Column | None = None) -> DataFrame:
     """Per row: ``doc`` (the key), numbers of tokens, groups and links, ``groups`` and scores.
 
-    ``groups`` lists the aligned ids as ``a1,a2|b1;a3|b2,b3``. A pair of ids counts the rows
+    ``groups`` lists the aligned ids as ``a1,a2|b1;a3|b2,b3``; what is needed of this column
+    alone can be asked for by an expression, which spares moving long lists. A pair of ids counts the rows
     that hold it linked: ``count_sum`` adds this up over a text's links, and ``n_best`` has
     the links whose count is the highest of their first id, ties included.
 
@@ -260,7 +284,7 @@ def align_tokens(docs: DataFrame, key: str, text: str, vocabulary: str | None =
     for name, kind in FIELDS.items():
         schema = schema.add(name, from_arrow_type(kind))
     path = scratch_path(spark, "token-links")
-    rows.mapInArrow(lambda batches: _blocks(batches, _aligner(*files.value)), schema).write.parquet(path)
+    rows.mapInArrow(lambda batches: _blocks(batches, _aligner(*files.value)), schema).write.option("compression", "zstd").parquet(path)
     written = spark.read.schema(schema).parquet(path)
 
     pairs = written.where("bitmap is not null").select("block", "a", "b", "docs", "bitmap")
@@ -270,6 +294,8 @@ def align_tokens(docs: DataFrame, key: str, text: str, vocabulary: str | None =
     scores = (pairs.join(counts, ["a", "b"]).select("block", "bitmap", "n", "best").groupBy("block")
               .applyInArrow(_returned, "block long, place int, n_best long, count_sum long"))
     none = F.lit(0).cast("long")
-    return (written.where("bitmap is null").join(scores, ["block", "place"], "left")
+    listed = written.where("bitmap is null").select(
+        "block", "place", "doc", *COUNTS, (F.col("groups") if groups is None else groups).alias("groups"))
+    return (listed.join(scores, ["block", "place"], "left")
             .select("doc", *COUNTS, F.coalesce("n_best", none).alias("n_best"),
                     F.coalesce("count_sum", none).alias("count_sum"), "groups"))
