@@ -12,6 +12,8 @@ from airq.functions.timefns import shift_time, utc_literal
 from airq.operators import approx, hourly, level0 as L0, quality, reports, sampling
 from airq.operators.clusters import colocated_clusters
 from airq.operators.downloads import missing_ranges
+from airq.operators.exposure import place_hourly
+from airq.operators.forecast import hour_ahead
 from airq.operators.geo import nearest_place
 from airq.plans.common import level0, level0_timed, telemetry
 from airq.session import scratch_path
@@ -280,6 +282,20 @@ def colocated_device_clusters(spark: SparkSession, root: str) -> DataFrame:
     return colocated_clusters(first)
 
 
+def place_hourly_pm25(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly PM2.5 at every place with outdoor sensors in reach, nearer ones counting more."""
+    outdoor = level0_hourly_means(spark, root).where(~F.col("is_indoor"))
+    return place_hourly(outdoor, read_table(spark, root, "gazetteer"))
+
+
+def pm25_hour_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's hourly PM2.5 as forecast before the hour, beside the value before it."""
+    path = scratch_path(spark, "hourly")
+    # Fitting reads the hourly table several times.
+    level0_hourly_means(spark, root).select("serial", "hour", "pm2_5").write.parquet(path)
+    return hour_ahead(spark.read.parquet(path))
+
+
 def per_device_extract_rows(l0: DataFrame) -> DataFrame:
     """Level 0 readings with the ``day`` key extracts are partitioned by."""
     return l0.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))

@@ -340,3 +340,14 @@ SELECT CAST(serial AS VARCHAR) || '_' || strftime(min(ts), '%Y-%m-%d') || '_'
          || strftime(max(ts), '%Y-%m-%d') || '.csv' AS file_name,
        serial, count(*) AS n_readings
 FROM timed GROUP BY serial"""
+
+# The weight of a value falls with the square of its distance, from a thousandth of a degree on.
+PLACE_HOURLY_PM25 = f"""
+WITH pairs AS (
+  SELECT g.place_id, h.hour, g.city, g.country, h.pm2_5,
+         sqrt((h.latitude - g.latitude) ^ 2 + (h.longitude - g.longitude) ^ 2) AS d
+  FROM ({LEVEL0_HOURLY_MEANS}) h, gazetteer g
+  WHERE NOT h.is_indoor AND h.pm2_5 IS NOT NULL)
+SELECT place_id, hour, city, country, count(*) AS n_sensors, min(d) AS nearest_deg,
+       sum(pm2_5 / greatest(d, 0.001) ^ 2) / sum(1 / greatest(d, 0.001) ^ 2) AS pm2_5
+FROM pairs WHERE d <= 1 GROUP BY ALL"""

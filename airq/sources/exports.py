@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq import schema as S
-from airq.sources.tables import file_base_name
+from airq.sources.tables import file_base_name, landed_before
 from airq.functions.parsing import (parse_bool_text, parse_int,
                                     parse_legacy_timestamp, parse_number,
                                     parse_serial, trim_space)
@@ -35,12 +35,9 @@ STATUS_HEADER = "Device Status"
 
 
 def read_export_files(spark: SparkSession, path: str,
-                      pattern: str | None = "*.csv") -> DataFrame:
+                      pattern: str | None = "*.csv", before: str | None = None) -> DataFrame:
     """Landed export files under ``path`` as ``(file_name, content)`` rows."""
-    reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(path, wholetext=True)
+    df = landed_before(spark.read, pattern, before).text(path, wholetext=True)
     return df.select(
         file_base_name(F.input_file_name()).alias("file_name"),
         F.col("value").alias("content"))

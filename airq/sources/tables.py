@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from airq import schema as S
@@ -54,3 +54,12 @@ def file_base_name(path: Column) -> Column:
     """
     encoded = F.regexp_extract(path, r"([^/]+)$", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def landed_before(reader: DataFrameReader, pattern: str | None, before: str | None) -> DataFrameReader:
+    """Limit a reader to file names like ``pattern`` and files that landed before a UTC time."""
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if before:
+        reader = reader.option("modifiedBefore", before).option("timeZone", "UTC")
+    return reader
