@@ -85,12 +85,15 @@ def first_reading(readings: DataFrame, columns: list[str],
                   order: tuple[str, ...] = ("ts", "source_file", "source_pos")) -> DataFrame:
     """Per serial, the listed fields of its first reading by ``order``.
 
-    ``min_by`` is a partial aggregate, so a dominant serial is reduced on the
-    map side; exact repeats tie and carry equal values.
+    The smallest first key is found alone, by a hash aggregate over numbers; only the few
+    rows that have it are compared by the rest of ``order``. Aggregating text and structs
+    over all readings would sort them. Exact repeats tie and carry equal values.
     """
-    key = F.struct(*order)
-    return (readings.groupBy("serial")
-            .agg(F.min_by(F.struct(*columns), key).alias("m"))
+    earliest = readings.groupBy(F.col("serial").alias("_serial")).agg(F.min(order[0]).alias("_first"))
+    rows = readings.select("serial", *dict.fromkeys([*order, *columns])).join(
+        earliest, (F.col("serial") == F.col("_serial")) & (F.col(order[0]) == F.col("_first")))
+    return (rows.groupBy("serial")
+            .agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("m"))
             .select("serial", *[F.col("m." + c).alias(c) for c in columns]))
 
 
@@ -280,21 +283,22 @@ def legacy_hourly_means(readings: DataFrame,
 
     A reading is kept when its (serial, hour) row count times its file's
     cadence reaches 45 minutes (NULL cadence fails). Rows are first reduced to
-    one per (serial, hour, cadence) with exact sums, so the rule and the means
-    need no per-row window. Mass and particle size round to 2 places; number
+    one per (serial, hour, file) with exact sums, so the rule and the means
+    need no per-row window. Metadata is that of a file, so it can be part of the
+    key, which spares comparing it for every reading. Mass and particle size round to 2 places; number
     concentrations, temperature, humidity and cadence to 1; calibration-factor
     placeholders are NULL.
     """
     df = readings.where(F.col("ts").isNotNull()).withColumn("hour", hour_start("ts"))
-    by_cad = df.groupBy("serial", "hour", "cadence_min").agg(
-        F.count(F.lit(1)).alias("k"), *_sum_cols(measures),
-        first_of(metadata, ("ts", "file_name", "source_pos")).alias("first"))
-    # Both windows run over one row per (serial, hour, cadence); the per-serial
+    by_file = df.groupBy("serial", "hour", "cadence_min", "file_name", *metadata).agg(
+        F.count(F.lit(1)).alias("k"), *_sum_cols(measures), F.min("ts").alias("first_ts"))
+    # Both windows run over one row per (serial, hour, file); the per-serial
     # one carries the sensor's first reading to every hour, the per-hour one
     # the hour's row count. One exchange on serial serves both.
-    by_cad = (by_cad.withColumn("f", F.min("first").over(Window.partitionBy("serial")))
+    first = F.min(F.struct("first_ts", "file_name", F.struct(*metadata).alias("m")))
+    by_file = (by_file.withColumn("f", first.over(Window.partitionBy("serial")))
               .withColumn("entry_count", F.sum("k").over(Window.partitionBy("serial", "hour"))))
-    kept = by_cad.where(F.col("entry_count").cast("double") * F.col("cadence_min")
+    kept = by_file.where(F.col("entry_count").cast("double") * F.col("cadence_min")
                         >= F.lit(float(MIN_COMPLETE_MINUTES)))
     agg = kept.groupBy("serial", "hour").agg(
         *[merged_sum("s_" + m).alias("s_" + m) for m in measures],

@@ -53,6 +53,18 @@ def test_plans_stay_in_the_jvm(spark, module, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("module,name", [(live, "level0_hourly_means"), (legacy, "level0_hourly_legacy"),
+                                         (legacy, "level1_hourly_means"), (legacy, "level2_calibrated_hourly")])
+def test_hourly_tables_dont_sort_readings(spark, module, name):
+    # Upwards from each scan, nothing is sorted before readings are aggregated and exchanged,
+    # or cut down to each sensor's first ones by a join.
+    reduced = True
+    for line in reversed(_plan(getattr(module, name)(spark, scale_dir("sf0.001"))).splitlines()):
+        node = line.strip(" :+-*()0123456789").split(" ")[0]
+        reduced = not node.startswith("FileScan") and (reduced or "Exchange" in node or "Join" in node)
+        assert reduced or not node.startswith("Sort")
+
+
 def test_scans_prune_columns_and_push_filters(spark):
     df = live.slice_readings(spark, scale_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
