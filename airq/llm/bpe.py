@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airq.llm.text import keep_given
+
 WORDS_KEPT = 300_000
 PAIRS_KEPT = 250_000
 # How byte-level vocabularies split text into words before merging.
@@ -258,8 +260,13 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def _replace(rows: DataFrame, column: str, new: str, kind: str, function) -> DataFrame:
-    """``rows`` with ``new`` in place of ``column``, made from it by ``function``."""
-    others = [c for c in rows.columns if c not in (column, new)]
+    """``rows`` with ``new`` in place of ``column``, made from it by ``function``.
+
+    A given column called ``new`` is kept under that name with ``_given`` added.
+    """
+    if new != column:
+        rows = keep_given(rows, new)
+    others = [c for c in rows.columns if c != column]
     fields = [rows.schema[c] for c in others]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,13 +99,12 @@ def contamination(docs: DataFrame, key: str, text: str, items: DataFrame, item_k
     same result; other columns are left out.
     """
     found = passage_matches(docs, key, text, items, item_key, item_text, window_words)
-    places = found.select("doc", "text_hash", "start", "length").distinct()
-    hit = F.array_distinct(F.flatten(F.collect_list(
-        F.sequence("start", F.col("start") + F.col("length") - 1))))
-    hits = places.groupBy("doc", "text_hash").agg(F.size(hit).cast("long").alias("n_hit"))
-    named = (found.select("doc", "text_hash", "item").distinct().groupBy("doc", "text_hash")
-             .agg(F.sort_array(F.collect_list(F.col("item").cast("string"))).alias("items")))
-    per_doc = hits.join(named, ["doc", "text_hash"], "left")
+    places = F.collect_set(F.struct("start", "length"))
+    hit = F.array_distinct(F.flatten(F.transform(
+        places, lambda x: F.sequence(x["start"], x["start"] + x["length"] - 1))))
+    per_doc = found.groupBy("doc", "text_hash").agg(
+        F.size(hit).cast("long").alias("n_hit"),
+        F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
     counted = docs.select(F.col(key), F.xxhash64(text).alias("_hash"),
                           F.size(words(F.col(text))).cast("long").alias("n_words"))
     same = counted[key].eqNullSafe(per_doc["doc"]) & (counted["_hash"] == per_doc["text_hash"])

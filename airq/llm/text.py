@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -44,3 +44,13 @@ def slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
         end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
         yield start, end - start
         start = end
+
+
+def keep_given(rows: DataFrame, *names: str) -> DataFrame:
+    """Make room for new columns: given ones called like them get ``_given`` added to their names."""
+    for name in names:
+        kept = name
+        while kept in rows.columns:
+            kept += "_given"
+        rows = rows.withColumnRenamed(name, kept)
+    return rows

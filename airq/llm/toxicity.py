@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.text import words
+from airq.llm.text import keep_given, words
 from airq.session import ensure_checkpoint_dir
 
 MAX_LABELLED = 10_000
@@ -122,17 +122,20 @@ def _literals(values: Sequence[str]) -> Column:
 def predict_chain(docs: DataFrame, text: str, chain: Sequence[Link]) -> DataFrame:
     """Add a probability column ``p_<category>`` for each link; every row stays.
 
-    A null or empty text is judged as one without words.
+    A null or empty text is judged as one without words. A given column called like a new
+    one is kept under its name with ``_given`` added.
     """
     known = sorted({w for link in chain for w in link.words})
-    rows = docs.withColumn("_found", F.array_intersect(words(F.col(text)), _literals(known)))
+    added = [f"p_{link.category}" for link in chain]
+    rows = keep_given(docs, *added).select(
+        F.struct("*").alias("given"), F.array_intersect(words(docs[text]), _literals(known)).alias("found"))
     for link in chain:
         score = F.lit(link.base)
         if link.words:
             weights = F.create_map(*[F.lit(x) for pair in sorted(link.words.items()) for x in pair])
-            score = score + F.aggregate("_found", F.lit(0.0), lambda total, word: total + F.coalesce(
+            score = score + F.aggregate("found", F.lit(0.0), lambda total, word: total + F.coalesce(
                 F.try_element_at(weights, word), F.lit(0.0)))
         for category, weight in link.earlier.items():
             score = score + F.col(f"p_{category}") * weight
         rows = rows.withColumn(f"p_{link.category}", 1 / (1 + F.exp(-score)))
-    return rows.drop("_found")
+    return rows.select("given.*", *added)

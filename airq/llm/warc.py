@@ -125,9 +125,10 @@ def mark_revisits(records: DataFrame, order: str, least_bytes: int = 0) -> DataF
     """Add ``refers_to``: the record whose equal payload came first by ``order``.
 
     It is null for that record itself, for payloads of fewer than ``least_bytes`` bytes,
-    and for records that share the first one's ``order``.
+    and for records that share the first one's ``order``. A record without an ``order``
+    refers to none, and none refers to it.
     """
-    first = (records.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+    first = (records.where((F.col("payload_bytes") >= least_bytes) & F.col(order).isNotNull()).groupBy("payload_digest")
              .agg(F.min(F.struct(order, "record_id")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("payload_digest", "first"))
     return (records.join(first, "payload_digest", "left")
