@@ -3,6 +3,10 @@
 Each stage takes the documents that the stage before it kept and returns documents with
 the same columns; the last returns token ids in place of the text. Stages are written as
 Parquet in the shared folder and read again, so a lost executor costs one stage at most.
+
+Null and empty texts are kept, but as they are near duplicates of each other, one of them
+stays. So does one of several equal rows. A column called like one that the last stage adds
+is kept under its name with ``_given`` added.
 """
 
 from __future__ import annotations
@@ -11,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.llm import bpe, decontamination, pii, queries, simhash
+from airq.llm.text import keep_given
 from airq.session import scratch_path
 from airq.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity chain, fitted on the labelled ones, doesn't reject."""
-    return queries.judged_toxic(docs, root).where("not toxic").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return queries.judged_toxic(rows, root).where("not toxic").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,7 +53,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def encode_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents with packed token ids and their number instead of the text."""
-    return bpe.encode(docs).withColumn("n_tokens", bpe.token_count())
+    return bpe.encode(keep_given(docs, "n_tokens")).withColumn("n_tokens", bpe.token_count())
 
 
 STAGES = [
