@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airq import schema as S
 from airq.functions.timefns import hour_start, utc_literal
-from airq.operators.hourly import first_of, hourly_groups, rounded_means
+from airq.operators.hourly import hourly_groups, rounded_means
 from airq.operators.level0 import level0_readings, timed
 from airq.operators.reports import LATENESS_BOUND, is_late
 
