@@ -317,26 +317,3 @@ def legacy_hourly_means(readings: DataFrame,
         F.lit(None).cast("double").alias("pm10_cf"),
         *[F.col("f.m." + c).alias(c) for c in metadata],
     )
-
-
-# ---------------------------------------------------------------- incremental upsert
-
-def merge_hourly(existing: DataFrame, readings: DataFrame, batch: DataFrame,
-                 measures: list[str] = S.LIVE_HOURLY_MEASURES,
-                 metadata: list[str] = S.LIVE_METADATA) -> DataFrame:
-    """Merge a newly landed batch into an hourly table by (serial, hour).
-
-    Every sensor-hour the batch touches is recomputed from all readings of
-    that sensor-hour (``readings`` holds the earlier and the new readings);
-    recomputed hours replace or add rows, touched hours that no longer pass
-    the rule disappear, and untouched hours are kept as they were. Metadata is
-    re-attached from each sensor's first reading over all readings. Merging
-    the same batch again yields the same table.
-    """
-    touched = batch.select("serial", hour_start("ts").alias("hour")).distinct()
-    affected = (readings.withColumn("hour", hour_start("ts"))
-                .join(touched, ["serial", "hour"], "left_semi"))
-    recomputed = hourly_means(affected, measures, metadata=[])
-    kept = existing.join(touched, ["serial", "hour"], "left_anti").select("serial", "hour", *measures)
-    meta = first_reading(readings, metadata)
-    return kept.unionByName(recomputed).join(meta, "serial", "left")
