@@ -46,3 +46,22 @@ def device_history(listings: DataFrame) -> DataFrame:
                          changed("account_id").alias("owner_changed"), known.alias("known"))
     news = F.when(~F.col("known") | F.col("renamed") | F.col("moved") | F.col("owner_changed"), F.col("snapshot_at"))
     return marked.withColumn("since", F.max(news).over(by_time)).drop("known")
+
+
+def as_listed(hours: DataFrame, history: DataFrame) -> DataFrame:
+    """Each sensor hour with the account, name and place its device was listed under at the time.
+
+    The listing is the device's latest one in ``history`` at or before the hour; a later one
+    never counts. Both are read in the order of time, once per device, so an hour is never
+    paired with more than one listing.
+    """
+    listed = ["listed_at", "account_id", "friendly_name", "latitude", "longitude"]
+    news = history.withColumn("listed_at", F.col("snapshot_at")).select(
+        "device_id", F.col("snapshot_at").alias("at"), F.struct(*listed).alias("listing"))
+    rows = hours.select("device_id", F.col("hour").alias("at"), F.struct(*hours.columns).alias("row"))
+    # A listing taken at the start of an hour comes before it.
+    known = Window.partitionBy("device_id").orderBy("at", F.col("row").isNotNull())
+    return (news.unionByName(rows, allowMissingColumns=True)
+            .withColumn("listing", F.last("listing", ignorenulls=True).over(
+                known.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where("row is not null").select("row.*", *["listing." + c for c in listed]))

@@ -7,7 +7,8 @@ import os
 import duckdb
 
 TABLES = ["telemetry", "device_docs", "registry", "export_files", "gazetteer",
-          "calibration", "serial_country", "colocation"]
+          "calibration", "serial_country", "colocation", "listing_snapshots",
+          "network_telemetry", "network_reference", "status_exports"]
 
 
 def data_root() -> str:
