@@ -10,8 +10,10 @@ smaller key. Three steps find all of them without comparing every text with ever
    Bytes that a sample shows in very many documents are chosen only by passages that have
    no others. So the many different surroundings of a common line are filed under bytes of
    their own, and its inside, which has few forms, is first thinned out in several tasks.
-2. Stretches that share their 16 bytes but not everything, mostly at the edges of copied
-   text, are cut from the documents and dealt to shards.
+2. A passage of 50 bytes also holds the 16 bytes before its rarest-looking ones or the 16
+   after them. Stretches that share those too but not everything, mostly at the edges of
+   copied text, are cut from the documents and dealt to shards. Words that merely recur
+   as a corpus grows are left where they are.
 3. Each shard sorts its stretches into a suffix array; common prefixes of neighbours show
    equal passages, and the smallest key of each keeps its copy. A key range of stretches
    too large for one array is split, and the arrays' sorted passages are merged by binary
@@ -41,7 +43,7 @@ SEEN = 12
 SAMPLE_DOCS = 512
 SPREAD = 32
 _FILED = np.dtype([("gram", "<u8"), ("stretch", "<u8"), ("key", "<i8"), ("tag", "<i4"), ("start", "<i4"),
-                   ("count", "<i4")])
+                   ("count", "<i4"), ("before", "<u4"), ("after", "<u4")])
 _FOUND = "key long, tag int, start int, end int, gram long"
 
 
@@ -81,14 +83,48 @@ def _common_grams(rows: DataFrame, n_docs: int) -> np.ndarray | None:
     return common_table(seen.column("gram").to_numpy().view(np.uint64))
 
 
+def _sides(hashes: np.ndarray, chosen: np.ndarray, starts: np.ndarray, counts: np.ndarray,
+           length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bytes of hash of the 16 bytes before and after each stretch's chosen ones.
+
+    Passages with 16 bytes or more before the chosen ones are known by those, all others by
+    the 16 after; a side that no passage needs is zero. Both are zero where the chosen bytes
+    occur twice in a stretch or passages are too short to hold a whole side.
+    """
+    reach = 2 * (length - GRAM + 1) - 1
+    if length < 3 * GRAM - 1 or not len(starts):
+        return np.zeros(len(starts), np.uint32), np.zeros(len(starts), np.uint32)
+    padded = np.concatenate([hashes, np.zeros(reach + GRAM, np.uint64)])
+    near = np.ndarray((len(hashes), reach), np.uint64, padded, 0, (8, 8))[starts] == chosen[:, None]
+    near &= np.arange(reach) < (counts + length - GRAM)[:, None]
+    row, at = np.divmod(np.flatnonzero(near), reach)
+    once = True
+    if len(row) != len(starts):
+        once = np.bincount(row) == 1
+        at = at[np.flatnonzero(np.diff(row, prepend=-1))]
+    low, least = np.uint64(0xFFFF), np.uint64(1)
+    before = np.where(once & (at >= GRAM), np.maximum(padded[np.maximum(starts + at - GRAM, 0)] & low, least), 0)
+    after = np.where(once & (at - counts + 1 < GRAM), np.maximum(padded[starts + at + GRAM] & low, least), 0)
+    return before.astype(np.uint32), after.astype(np.uint32)
+
+
+def _marked_hashes(text: bytes, common: np.ndarray | None) -> np.ndarray:
+    """:func:`gram_hashes` with the top bit set where ``common`` marks the string."""
+    hashes = gram_hashes(text)
+    if common is not None:
+        hashes |= common[hashes & np.uint64(len(common) - 1)].astype(np.uint64) << np.uint64(63)
+    return hashes
+
+
 def filed_passages(text: bytes, length: int = LENGTH,
                    common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of passages that choose the same 16 bytes: the bytes' hash, the first
     passage's start and the number of passages. The hash's top bit is set if all strings
     of the passages are marked in ``common``."""
-    least = gram_hashes(text)
-    if common is not None:
-        least |= common[least & np.uint64(len(common) - 1)].astype(np.uint64) << np.uint64(63)
+    return _stretches(_marked_hashes(text, common), length)
+
+
+def _stretches(least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     window, step = length - GRAM + 1, 1
     if len(least) < window:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -123,9 +159,11 @@ def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int,
     for batch in batches:
         parts = []
         for key, tag, text in zip(*[c.to_pylist() for c in batch.columns]):
-            grams, starts, counts = filed_passages(text, length, common)
+            hashes = _marked_hashes(text, common)
+            grams, starts, counts = _stretches(hashes, length)
             rows = np.empty(len(grams), _FILED)
             rows["gram"], rows["key"], rows["tag"], rows["start"], rows["count"] = grams, key, tag, starts, counts
+            rows["before"], rows["after"] = _sides(hashes, grams, starts, counts, length)
             rows["stretch"] = [xxhash.xxh64_intdigest(text[s:e]) for s, e in
                                zip(starts.tolist(), (starts + counts + length - 1).tolist())]
             parts.append(rows)
@@ -141,7 +179,8 @@ def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int,
 
 # Columns in packed form with the number of bytes kept of each; six bytes of a hash are
 # enough to tell rows apart.
-_PACKED = (("gram", 6), ("stretch", 6), ("key", 8), ("tag", 4), ("start", 4), ("count", 1))
+_PACKED = (("gram", 6), ("stretch", 6), ("key", 8), ("tag", 4), ("start", 4), ("count", 1),
+           ("before", 2), ("after", 2))
 
 
 def _pack(rows: np.ndarray) -> bytes:
@@ -165,6 +204,23 @@ def _unpack(data: bytes) -> np.ndarray:
     return rows
 
 
+def _akin(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which stretches have the bytes before or after in common with one of another key, among
+    those of their ``group``; all of a group where one stretch has neither side."""
+    akin = np.isin(group, group[(rows["before"] == 0) & (rows["after"] == 0)])
+    for side in ("before", "after"):
+        some = np.flatnonzero(rows[side])
+        if len(some):
+            both = (group[some] << 16) | rows[side][some]
+            order = np.argsort(both, kind="stable")
+            some, both = some[order], both[order]
+            first = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1])))
+            keys = rows["key"][some]
+            mixed = np.minimum.reduceat(keys, first) != np.maximum.reduceat(keys, first)
+            akin[some[np.repeat(mixed, np.diff(np.append(first, len(some))))]] = True
+    return akin
+
+
 def _compare(table: pa.Table, length: int) -> pa.Table:
     """Repeated stretches of a bucket (``gram`` null) and those to look into.
 
@@ -183,6 +239,9 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     size = np.diff(np.append(group, len(rows)))
     differ = np.repeat((np.add.reduceat(new.astype(np.int64), group) > 1)
                        & (np.minimum.reduceat(key, group) != np.maximum.reduceat(key, group)), size)
+    # The first copies of a stretch stand for all of them.
+    some = np.flatnonzero(differ & ~repeated)
+    differ[some] = _akin(rows[some], np.cumsum(new_gram)[some])
     keep = repeated | differ | (table.column("bucket")[0].as_py() < 0)
     rows, repeated = rows[keep], repeated[keep]
     return pa.table({

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -145,6 +146,38 @@ def test_a_common_line_in_different_surroundings_is_not_one_group(spark):
         assert got[n] == "".join(c for j, c in enumerate(text) if j not in gone)
 
 
+def looked_into(texts: list[str]) -> int:
+    """How many stretches are cut out to be compared byte by byte."""
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array([0] * len(texts), pa.int32()),
+                                        pa.array([t.encode() for t in texts])], ["key", "tag", "text"])
+    filed = pa.Table.from_batches(passages._file(iter([batch]), 1, 50, None))
+    return passages._compare(filed, 50).column("gram").drop_null().length()
+
+
+def test_words_that_recur_without_a_shared_passage_are_not_looked_into():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=20)) for _ in range(40)]
+    texts = [" ".join(rng.choice(words) + "".join(rng.choices("qrstuvwxyz", k=25)) for _ in range(20))
+             for _ in range(60)]
+    assert looked_into(texts) == 0
+    assert looked_into([*texts, "0" + texts[0][100:170] + "1"]) > 0
+
+
+def test_removed_bytes_equal_brute_force_where_texts_repeat_themselves(spark):
+    rng = random.Random(6)
+    parts = ["".join(rng.choices("ab", k=rng.randint(1, 45))) * rng.randint(1, 4) for _ in range(12)]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in range(150)]
+    least: dict[str, int] = {}
+    for n, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            least.setdefault(text[i:i + 50], n)
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in
+           passages.remove_repeats(docs(spark, texts), "doc_id", "text").collect()}
+    for n, text in enumerate(texts):
+        gone = {j for i in range(len(text) - 49) if least[text[i:i + 50]] < n for j in range(i, i + 50)}
+        assert got[n] == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_the_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], url_filters.RULE_SCHEMA)
     urls = ["http://b.A.org/xy?z", "http://aa.org/xy", "http://a.org", None, "a.org/x", "http://a.org/x"]
