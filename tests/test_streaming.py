@@ -119,6 +119,18 @@ def test_legacy_export_stream_ingests_each_file_once(spark, tmp_path):
     assert P.streamed_legacy_readings(spark, out).count() == want.count()
 
 
+def test_small_exports_share_a_batch(spark, tmp_path):
+    from airq.streaming.log import BatchLog
+    files = read_table(spark, scale_dir(ROOT), "export_files").select("file_name", F.col("content").alias("text"))
+    write_text_files(files, str(tmp_path / "exports"))
+    out = str(tmp_path / "legacy")
+    stream = P.export_file_stream(spark, str(tmp_path / "exports"), max_bytes_per_trigger=64 << 20)
+    P.legacy_export_stream(stream, out, str(tmp_path / "ck"))
+    assert files.count() > 1 and len(BatchLog(spark, f"{out}/readings").committed()) == 1
+    assert P.streamed_legacy_readings(spark, out).count() == export_readings(
+        read_table(spark, scale_dir(ROOT), "export_files")).count()
+
+
 def test_a_stop_after_the_log_write_replays_without_duplicates(spark, tmp_path):
     root = scale_dir(ROOT)
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "merged", "ck"))
