@@ -3,6 +3,7 @@
 import datetime as dt
 
 from airq.plans.live import read_extract_summary, write_per_device_extracts
+from airq.sources.text_files import write_text_files
 
 DEVICES = ["plain", "a/b=c %41", "é:#", "", None]
 DAY = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
@@ -25,3 +26,12 @@ def test_first_extracts_are_written_by_the_tasks_and_later_ones_replace_their_da
 
     write_per_device_extracts(spark.createDataFrame([("a/b=c %41", DAY, 5.0)], schema), path)
     assert extracts(spark, path) == {**expected, ("a/b=c %41", 1): 1}
+
+def test_text_files_of_a_new_folder_are_written_by_the_tasks(spark, tmp_path):
+    rows = [("a b+c%.csv", 2, "zwei é"), ("a b+c%.csv", 1, "one"), ("b.csv", 1, None), (None, 1, "x"), ("", 1, "x")]
+    folder = tmp_path / "new" / "texts"
+    written = write_text_files(spark.createDataFrame(rows, "file_name string, n int, text string"), str(folder),
+                               order_cols=("n",))
+    assert {f.name: f.read_text() for f in folder.iterdir()} == {
+        "a b+c%.csv": "one\nzwei é\n", "b.csv": "\n", "__HIVE_DEFAULT_PARTITION__": "x\nx\n"}
+    assert written == sorted(str(f) for f in folder.iterdir())
