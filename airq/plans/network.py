@@ -13,7 +13,7 @@ from airq.operators.network_calibration import calibrate_network
 from airq.operators.sensor_history import sensor_history as join_histories
 from airq.plans.live import level0_hourly_means
 from airq.session import scratch_path
-from airq.sources.exports import export_readings
+from airq.sources.exports import export_readings, spread_exports
 from airq.sources.sinks import read_current, write_table
 from airq.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def sensor_history(spark: SparkSession, root: str) -> DataFrame:
     l0 = level0_readings(merge_raw(*[read_table(spark, root, t) for t in ("telemetry", "network_telemetry")]))
     live = quality.level1_live(l0, hourly.device_cadence(timed(l0)))
     files = [read_table(spark, root, t).select("file_name", "content") for t in ("export_files", "status_exports")]
-    legacy = quality.level1_readings(export_readings(files[0].unionByName(files[1])))
+    legacy = quality.level1_readings(export_readings(spread_exports(files[0].unionByName(files[1]))))
     path = scratch_path(spark, "sensor-history")
     write_table(join_histories(live, legacy), path)
     return read_current(spark, path)

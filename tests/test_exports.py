@@ -104,3 +104,11 @@ def test_written_exports_read_back_by_the_parser(spark, tmp_path):
         assert got["ts"] == src[1].replace(second=0)
         assert [got[c] for c in X.S.EXPORT_BODY_COLUMNS.values()] == list(src[9:])
         assert got["site_name"] == "Lab, North Wing" and got["latitude"] == 1.5
+
+
+def test_many_exports_of_one_partition_are_parsed_by_several_tasks(spark):
+    files = spark.createDataFrame([(f"{n}.csv", "x") for n in range(40)], "file_name string, content string").coalesce(1)
+    spread = X.spread_exports(files)
+    assert spread.rdd.getNumPartitions() == 3
+    assert sorted(spread.collect()) == sorted(files.collect())
+    assert X.spread_exports(files.limit(0)).count() == 0
