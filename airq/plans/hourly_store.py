@@ -2,7 +2,8 @@
 
 Below the table's folder lie
 
-* ``readings/batch=<name>``: the readings of every batch, by day;
+* ``readings/batch=<name>``: the readings of every batch, by day, with the columns that hours
+  and labels are made of;
 * ``first``: each sensor's first reading so far, which labels all of its hours;
 * ``hours``: sensor hours by day. A merge writes the days it touched as a new version, and
   a day is read from the newest version that holds it.
@@ -66,7 +67,8 @@ def merge_batch(batch: DataFrame, name: str, path: str) -> None:
     """
     spark = batch.sparkSession
     landed = f"{path}/readings/batch={name}"
-    dated = batch.withColumn("day", F.to_date("ts"))
+    columns = ["serial", *dict.fromkeys([*FIRST_ORDER, *S.LIVE_METADATA])]
+    dated = batch.select(*dict.fromkeys([*columns, *S.LIVE_HOURLY_MEASURES])).withColumn("day", F.to_date("ts"))
     if current_version_path(spark, landed) is None:
         write_table(dated.hint("rebalance", "day"), landed, partition_by=["day"])
     days = _days(spark, current_version_path(spark, landed))
@@ -74,7 +76,6 @@ def merge_batch(batch: DataFrame, name: str, path: str) -> None:
         return
     batch = read_current(spark, landed, schema=dated.schema)
 
-    columns = ["serial", *dict.fromkeys([*FIRST_ORDER, *S.LIVE_METADATA])]
     seen = batch.select(*columns)
     if current_version_path(spark, f"{path}/first"):
         seen = seen.unionByName(read_current(spark, f"{path}/first", schema=seen.schema))

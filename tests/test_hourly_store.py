@@ -56,3 +56,13 @@ def test_an_empty_batch_changes_nothing(spark):
     path = scratch_path(spark, "hourly-store")
     merge_batch(level0_timed(spark, scale_dir("sf0.001")).where("false"), "none", path)
     assert hourly_table(spark, path).count() == 0
+
+
+def test_the_store_keeps_only_columns_that_hours_and_labels_need(spark):
+    readings = level0_timed(spark, scale_dir("sf0.001")).limit(5)
+    path = scratch_path(spark, "hourly-store")
+    merge_batch(readings, "only", path)
+    stored = spark.read.parquet(f"{path}/readings/batch=only/*")
+    assert stored.count() == readings.count()
+    assert {"pm2_5", "ts", "account_id"} <= set(stored.columns)
+    assert not {"co2_ppm", "model", "fetched_at"} & set(stored.columns)
