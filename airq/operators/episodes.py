@@ -15,6 +15,23 @@ REACH_DEG = 0.05
 FIRST = ["hour", "serial", "latitude", "longitude"]
 
 
+def cell_links(cells: DataFrame, reach: float) -> DataFrame:
+    """Links ``a``, ``b`` between the nodes of cells that hold places in reach of each other,
+    in the same hour or the next."""
+    # Half of the cells around suffice in the same hour, as links have no direction.
+    steps = [(h, y, x) for h in (0, 1) for y in range(-2, 3) for x in range(-2, 3) if h or (y, x) > (0, 0)]
+    moves = F.array(*[F.struct(F.lit(h).alias("h"), F.lit(y).alias("y"), F.lit(x).alias("x")) for h, y, x in steps])
+    reached = (cells.select(F.col("node").alias("a"), F.col("places").alias("_from"), "hour", "_y", "_x",
+                            F.explode(moves).alias("m"))
+               .select("a", "_from", F.timestamp_add("HOUR", F.col("m.h"), F.col("hour")).alias("hour"),
+                       (F.col("_y") + F.col("m.y")).alias("_y"), (F.col("_x") + F.col("m.x")).alias("_x")))
+    near = F.exists("_from", lambda p: F.exists("places", lambda q: F.sqrt(
+        F.pow(p["latitude"] - q["latitude"], 2) + F.pow(p["longitude"] - q["longitude"], 2)) <= reach))
+    # Stored cells look small enough to broadcast, but take many times their stored size in every task.
+    ends = cells.select("hour", "_y", "_x", F.col("node").alias("b"), "places").hint("shuffle_hash")
+    return reached.join(ends, ["hour", "_y", "_x"]).where(near).select("a", "b")
+
+
 def pollution_episodes(hours: DataFrame, high: float = HIGH_PM2_5, reach: float = REACH_DEG) -> DataFrame:
     """One row per episode: start, first sensor and its place, end, sensors, rows and peak.
 
@@ -38,20 +55,9 @@ def pollution_episodes(hours: DataFrame, high: float = HIGH_PM2_5, reach: float
      .write.parquet(path))
     cells = spark.read.parquet(path)
 
-    # Half of the cells around suffice in the same hour, as links have no direction.
-    steps = [(h, y, x) for h in (0, 1) for y in range(-2, 3) for x in range(-2, 3) if h or (y, x) > (0, 0)]
-    moves = F.array(*[F.struct(F.lit(h).alias("h"), F.lit(y).alias("y"), F.lit(x).alias("x")) for h, y, x in steps])
-    reached = (cells.select(F.col("node").alias("a"), F.col("places").alias("_from"), "hour", "_y", "_x",
-                            F.explode(moves).alias("m"))
-               .select("a", "_from", F.timestamp_add("HOUR", F.col("m.h"), F.col("hour")).alias("hour"),
-                       (F.col("_y") + F.col("m.y")).alias("_y"), (F.col("_x") + F.col("m.x")).alias("_x")))
-    near = F.exists("_from", lambda p: F.exists("places", lambda q: F.sqrt(
-        F.pow(p["latitude"] - q["latitude"], 2) + F.pow(p["longitude"] - q["longitude"], 2)) <= reach))
-    links = (reached.join(cells.select("hour", "_y", "_x", F.col("node").alias("b"), "places"), ["hour", "_y", "_x"])
-             .where(near).select("a", "b"))
-    episodes = connected_components(links, cells)
+    episodes = connected_components(cell_links(cells, reach), cells)
 
-    found = cells.join(episodes, "node")
+    found = cells.hint("merge").join(episodes, "node")
     sensors = (found.select("component", F.explode("serials").alias("serial"))
                .groupBy("component").agg(F.count_distinct("serial").alias("n_sensors")))
     return (found.groupBy("component")

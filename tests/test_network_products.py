@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from airq.operators.episodes import pollution_episodes
+from airq.operators.episodes import cell_links, pollution_episodes
 from airq.operators.listing_history import as_listed
 from airq.operators.neighbours import neighbour_check
 from airq.operators.network_calibration import calibrate_network
@@ -78,6 +78,15 @@ def test_episodes_of_the_tables_equal_brute_force(spark):
     assert {tuple(r) for r in network.pollution_episodes(spark, root).collect()} == _components(rows)
 
 
+def test_cells_are_not_sent_whole_to_every_task(spark, tmp_path):
+    place = "named_struct('latitude', 0.01D * id, 'longitude', 0D)"
+    (spark.range(4).selectExpr("id AS node", "timestamp'2024-01-01' AS hour", "id AS _y", "0L AS _x",
+                               f"array({place}) AS places").write.parquet(str(tmp_path / "cells")))
+    links = cell_links(spark.read.parquet(str(tmp_path / "cells")), 0.015)
+    assert {tuple(r) for r in links.collect()} == {(0, 1), (1, 2), (2, 3)}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
 def test_calibration_is_closer_to_monitors_it_did_not_learn_from(spark, folder):
     root = scale_dir(folder)
