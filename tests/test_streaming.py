@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airq.operators import hourly, registry
 from airq.operators.level0 import level0_readings, timed
 from airq.operators.reports import deduplicate, is_late
+from airq.session import partitions_for
 from airq.sources.exports import export_readings
 from airq.sources.tables import read_table
 from airq.sources.text_files import write_text_files
@@ -41,6 +42,19 @@ def test_merge_stream_keeps_the_earliest_arrival(spark, tmp_path):
     assert_same_rows(P.merged_readings(spark, out).toPandas(), want.toPandas())
 
 
+def test_merging_a_larger_log_takes_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "MERGE_ROWS", 10)
+    first = "named_struct('fetched_at', now(), 'source_file', 'a', 'source_pos', id, 'pm2_5', 1D, 'temperature', 1D)"
+    rows = spark.range(1000).selectExpr("id AS serial", "now() AS ts", f"{first} AS first", "1L AS n")
+    P.BatchLog(spark, str(tmp_path)).write(rows, 0)
+    merged = P.merged_readings(spark, str(tmp_path))
+    assert merged.count() == 1000 and merged.rdd.getNumPartitions() == 100
+
+
+def test_files_and_tasks_grow_with_rows_up_to_what_is_dealt_without_memory():
+    assert [partitions_for(n, 10, 24) for n in (0, 240, 241, 1999, 2001, 10**9)] == [24, 24, 25, 200, 200, 200]
+
+
 def test_hourly_stream_equals_batch_over_admitted_readings(spark, tmp_path):
     root = scale_dir(ROOT)
     landing, out, ck = (str(tmp_path / n) for n in ("landing", "hourly", "ck"))
