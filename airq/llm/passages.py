@@ -43,7 +43,7 @@ SEEN = 12
 SAMPLE_DOCS = 512
 SPREAD = 32
 _FILED = np.dtype([("gram", "<u8"), ("stretch", "<u8"), ("key", "<i8"), ("tag", "<i4"), ("start", "<i4"),
-                   ("count", "<i4"), ("before", "<u4"), ("after", "<u4")])
+                   ("count", "u1"), ("before", "<u2"), ("after", "<u2")])
 _FOUND = "key long, tag int, start int, end int, gram long"
 
 
@@ -158,7 +158,8 @@ def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int,
     """One row per bucket and batch, with its stretches packed by column."""
     for batch in batches:
         parts = []
-        for key, tag, text in zip(*[c.to_pylist() for c in batch.columns]):
+        for key, tag, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            text = text.as_py()
             hashes = _marked_hashes(text, common)
             grams, starts, counts = _stretches(hashes, length)
             rows = np.empty(len(grams), _FILED)
@@ -168,13 +169,15 @@ def _file(batches: Iterator[pa.RecordBatch], buckets: int, length: int,
                                zip(starts.tolist(), (starts + counts + length - 1).tolist())]
             parts.append(rows)
         rows = np.concatenate(parts) if parts else np.empty(0, _FILED)
-        place = _place(rows, buckets)
+        # A batch has millions of stretches, so no second copy of them is kept or made.
+        del parts
+        place = _place(rows, buckets).astype(np.int32)
         order = np.argsort(place, kind="stable")
-        rows, place = rows[order], place[order]
-        cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(rows) else []
-        packed = [_pack(x) for x in np.split(rows, cuts[1:])] if len(rows) else []
-        yield pa.RecordBatch.from_arrays([pa.array(place[cuts].astype(np.int32) if len(rows) else [], pa.int32()),
-                                          pa.array(packed, pa.binary())], ["bucket", "data"])
+        place = place[order]
+        cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(rows) else np.empty(0, int)
+        packed = [_pack(rows[x]) for x in np.split(order, cuts[1:])] if len(rows) else []
+        del rows, order
+        yield pa.RecordBatch.from_arrays([pa.array(place[cuts]), pa.array(packed, pa.binary())], ["bucket", "data"])
 
 
 # Columns in packed form with the number of bytes kept of each; six bytes of a hash are
@@ -250,13 +253,29 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
         "gram": pa.array(rows["gram"].view(np.int64), mask=repeated)})
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of key, tag and text with the text's length and its compressed bytes: a shuffle
+    writes every text to disk."""
+    for batch in batches:
+        texts = [t.as_buffer() for t in batch.column(2)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array([t.size for t in texts], pa.int64()),
+             pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())],
+            ["key", "tag", "n_bytes", "packed"])
+
+
+def unpack_texts(n_bytes: pa.Array, packed: pa.Array) -> Iterator[bytes]:
+    for n, text in zip(n_bytes.to_pylist(), packed):
+        yield pa.decompress(text.as_buffer(), n, "zstd", asbytes=True)
+
+
 def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The asked stretches, as one compressed table per bucket and batch."""
     for batch in batches:
-        asked = batch.column(3)
+        asked = batch.column(4)
         wanted = asked.flatten()
         starts, ends = wanted.field("start"), wanted.field("end")
-        texts = batch.column(2).to_pylist()
+        texts = list(unpack_texts(batch.column(2), batch.column(3)))
         which = np.repeat(np.arange(batch.num_rows), np.diff(asked.offsets.to_numpy()))
         pieces = [texts[i][s:e] for i, s, e in zip(which.tolist(), starts.to_pylist(), ends.to_pylist())]
         table = pa.table({"key": batch.column(0).take(which), "tag": batch.column(1).take(which),
@@ -342,7 +361,7 @@ def _shard(table: pa.Table, length: int) -> pa.Table:
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []
-        for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for text, found in zip(unpack_texts(batch.column(1), batch.column(2)), batch.column(3).to_pylist()):
             parts, at, runs = [], 0, 0
             end = -1
             for span in sorted((x["start"], x["end"]) for x in found or ()):
@@ -355,11 +374,25 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(text) - len(kept[-1]))
             spans.append(runs)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(t) for t in batch.column(1).to_pylist()], pa.int64()),
+            [batch.column(0), batch.column(1),
              pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
             ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def keyed_texts(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int, int]:
+    """Rows of ``key``, ``tag`` and ``text``, the bytes of all texts and the number of keys.
+
+    The tag tells different texts under one key apart. It is zero where no key repeats, as it
+    goes along with every stretch of text.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("key"),
+                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    size, n_docs, most = (rows.groupBy("key").agg(F.sum(F.octet_length("text")).alias("size"), F.count("key").alias("n"))
+                          .agg(F.sum("size"), F.sum("n"), F.max("n")).first())
+    tag = F.hash("text") if (most or 0) > 1 else F.lit(0)
+    return rows.select("key", tag.alias("tag"), "text"), size or 0, n_docs or 0
+
+
 def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
     """Return the key (a long), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` per row.
 
@@ -370,24 +403,26 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
     share a key don't affect each other. Other columns are left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.hash(text).alias("tag"),
-                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    size, n_docs = rows.agg(F.sum(F.octet_length("text")), F.count("key")).first()
-    buckets = (size or 0) // BUCKET_BYTES + 1
+    rows, size, n_docs = keyed_texts(docs, key, text)
+    buckets = size // BUCKET_BYTES + 1
     common = _common_grams(rows.where("key is not null"), n_docs)
     found = (rows.where("key is not null")
              .mapInArrow(lambda b: _file(b, buckets, length, common), "bucket int, data binary")
              .groupBy("bucket").applyInArrow(lambda t: _compare(t, length), _FOUND).checkpoint())
-    # Both joins below read one shuffle of the texts.
-    placed = rows.where("key is not null").repartition("key", "tag")
+    # Both joins below read one shuffle of the texts. The inner one asks for keys and tags that
+    # aren't null; only if both do is the shuffle the same.
+    packed = "key long, tag int, n_bytes long, packed binary"
+    placed = (rows.where("key is not null").mapInArrow(pack_texts, packed)
+              .where("key is not null and tag is not null").repartition("key", "tag"))
     asked = (found.where("gram is not null").groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end", "gram")).alias("asked")))
-    edges = (placed.join(asked, ["key", "tag"]).select("key", "tag", "text", "asked")
+    edges = (placed.join(asked, ["key", "tag"]).select("key", "tag", "n_bytes", "packed", "asked")
              .mapInArrow(lambda b: _cut(b, buckets), "bucket int, data binary").groupBy("bucket")
              .applyInArrow(lambda t: _shard(t, length), "key long, tag int, start int, end int"))
     spans = (found.where("gram is null").drop("gram").unionByName(edges).groupBy("key", "tag")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    nameless = rows.where("key is null").select("key", "text", F.lit(None).alias("spans"))
-    return (placed.join(spans, ["key", "tag"], "left").select("key", "text", "spans").unionByName(nameless)
+    nameless = (rows.where("key is null").mapInArrow(pack_texts, packed)
+                .select("key", "n_bytes", "packed", F.lit(None).alias("spans")))
+    return (placed.join(spans, ["key", "tag"], "left").select("key", "n_bytes", "packed", "spans").unionByName(nameless)
             .mapInArrow(_strip, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("key", key))

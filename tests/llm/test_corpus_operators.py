@@ -120,6 +120,20 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[1]["n_spans"] == 1 and len(got[8]["kept"]) == 0 and len(got) == len(texts)
 
 
+def test_texts_are_shuffled_compressed_and_tagged_only_where_keys_repeat(spark):
+    texts = [t for t in ODD if t is not None]
+    rows, size, n_docs = passages.keyed_texts(docs(spark, texts), "doc_id", "text")
+    assert (size, n_docs) == (sum(len(t.encode()) for t in texts), len(texts))
+    assert {r["tag"] for r in rows.collect()} == {0}
+    packed, = passages.pack_texts(iter([rows.toArrow().combine_chunks().to_batches()[0]]))
+    assert sum(len(p) for p in packed.column("packed").to_pylist()) < size / 50
+    assert sorted(passages.unpack_texts(packed.column("n_bytes"), packed.column("packed"))) == sorted(map(str.encode, texts))
+
+    twice = docs(spark, texts).unionByName(docs(spark, ["another text under the first key"]))
+    rows, _, _ = passages.keyed_texts(twice, "doc_id", "text")
+    assert len({r["tag"] for r in rows.where("key = 0").collect()}) == 2
+
+
 def test_a_common_line_in_different_surroundings_is_not_one_group(spark):
     rng = random.Random(3)
     line = "All rights reserved. No part of this page may be copied without our leave."
